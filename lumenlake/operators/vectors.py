@@ -8,10 +8,11 @@ final per-question window merges the cells.  No cell holds more than one
 block of each side, nothing passes through the Spark driver, and the rows
 shuffled after scoring are k per question per vector block.
 
-Approximate search (inverted file) assigns vectors to the nearest of a bounded
-set of centroids and scores each question only against the cells of its
-nearest centroids.  Questions whose probed cells hold fewer than k vectors
-fall back to the exact search.
+Approximate search screens with int8 codes of the vectors in single
+precision, then ranks a few candidates per question by exact distance.  On
+weakly clustered embeddings an inverted file needs most cells probed to keep
+recall, while quantized screening keeps nearly all of it at a quarter of the
+shuffled bytes.
 """
 
 from __future__ import annotations
@@ -109,63 +110,92 @@ def exact_topk(questions: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
     return _merge_topk(cands, k)
 
 
-def _centroid_sample(vs: DataFrame, cells: int) -> np.ndarray:
-    """A deterministic sample of ``cells`` stored vectors used as centroids."""
-    rows = vs.orderBy(F.xxhash64("vec_id"), "vec_id").limit(cells).select("embedding").collect()
-    return np.array([r[0] for r in rows], dtype=np.float64)
+SCREEN_SCHEMA = "query_id long, vec_id long"
+SCREEN_MARGIN = 16
 
 
-def _assign(centroids, probes: int, key: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c = centroids.value
+def quantize(vectors: DataFrame) -> DataFrame:
+    """int8 codes of usable vectors: ``vec_id``, ``code`` (384 bytes), ``scale``, ``sq_norm``.
+
+    Each vector is scaled by its largest absolute value to the range -127..127;
+    the exact squared norm is kept so only the dot product is approximated.
+    """
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            d = (c * c).sum(1)[None, :] - 2.0 * (x @ c.T)
-            near = np.argsort(d, axis=1)[:, :probes]
-            idx = np.repeat(np.arange(len(pdf)), near.shape[1])
+            scale = np.abs(x).max(1)
+            scale[scale == 0] = 1.0
+            codes = np.rint(x / scale[:, None] * 127.0).astype(np.int8)
             yield pd.DataFrame({
-                key: pdf[key].to_numpy(dtype=np.int64)[idx],
-                "cell": near.ravel().astype(np.int64),
-                "embedding": pdf["embedding"].to_numpy()[idx],
+                "vec_id": pdf["vec_id"].to_numpy(dtype=np.int64),
+                "code": [c.tobytes() for c in codes],
+                "scale": scale / 127.0,
+                "sq_norm": (x * x).sum(1),
             })
+    usable_vs = vectors.where(usable()).select("vec_id", "embedding")
+    return usable_vs.mapInPandas(encode, "vec_id long, code binary, scale double, sq_norm double")
+
+
+def _cell_screen(keep: int, sub_batch: int = 256):
+    def run(codes: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
+        out_q, out_v = [], []
+        if not codes.empty and not qs.empty:
+            c = np.frombuffer(b"".join(codes["code"]), dtype=np.int8).reshape(len(codes), DIM).astype(np.float32)
+            c *= codes["scale"].to_numpy(dtype=np.float32)[:, None]
+            vv = codes["sq_norm"].to_numpy(dtype=np.float32)
+            vid = codes["vec_id"].to_numpy(dtype=np.int64)
+            q_all = np.stack(qs["embedding"].to_numpy()).astype(np.float32)
+            qid = qs["query_id"].to_numpy(dtype=np.int64)
+            m = min(len(vid), keep)
+            for start in range(0, len(q_all), sub_batch):
+                q = q_all[start:start + sub_batch]
+                d = vv[None, :] - 2.0 * (q @ c.T)
+                part = np.argpartition(d, m - 1, axis=1)[:, :m] if m < len(vid) else np.tile(np.arange(len(vid)), (len(q), 1))
+                out_q.append(np.repeat(qid[start:start + sub_batch], part.shape[1]))
+                out_v.append(vid[part].ravel())
+        if not out_q:
+            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "vec_id": pd.Series([], dtype="int64")})
+        return pd.DataFrame({"query_id": np.concatenate(out_q), "vec_id": np.concatenate(out_v)})
     return run
 
 
-def approx_topk(questions: DataFrame, vectors: DataFrame, k: int = 5, cells: int | None = None,
-                probes: int | None = None) -> DataFrame:
-    """Approximate k nearest vectors per question, with exact distances.
+def exact_distance(a: str, b: str):
+    """Squared Euclidean distance of two array columns, in double precision, on the JVM."""
+    diffs = F.zip_with(F.col(a), F.col(b), lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
+    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+
 
-    ``cells`` centroids (default about the square root of the store size,
-    at most 4096) partition the store; each question probes its ``probes``
-    nearest cells (default a tenth of them, at least 4).  Questions whose
-    probed cells hold fewer than k vectors get the exact answer instead.
+def approx_topk(questions: DataFrame, vectors: DataFrame, k: int = 5, margin: int = SCREEN_MARGIN) -> DataFrame:
+    """Approximate k nearest vectors per question, reported with exact distances.
+
+    Screening compares questions with int8 codes in single precision, so a
+    quarter of the vector bytes is shuffled and the products run at twice the
+    speed; each block keeps ``k + margin`` candidates per question, which are
+    then ranked by exact double-precision distance.  A true neighbour is lost
+    only when quantization error moves it behind ``k + margin`` others.
     """
-    spark = questions.sparkSession
     qs = questions.where(usable()).select("query_id", "embedding")
-    vs = vectors.where(usable()).select("vec_id", "embedding")
-    n = vs.count()
-    cells = cells or max(1, min(4096, int(math.sqrt(max(n, 1)))))
-    probes = min(cells, probes or max(4, cells // 10))
-    centroids = spark.sparkContext.broadcast(_centroid_sample(vs, cells))
-    v_cell = vs.mapInPandas(_assign(centroids, 1, "vec_id"), "vec_id long, cell long, embedding array<float>")
-    q_cell = qs.mapInPandas(_assign(centroids, probes, "query_id"),
-                            "query_id long, cell long, embedding array<float>")
+    codes = quantize(vectors)
+    vb = _blocks(codes.count(), VECTOR_BLOCK_ROWS * 4)
+    qb = _blocks(qs.count(), QUESTION_BLOCK_ROWS)
+    v_cells = codes.withColumn("vb", F.pmod(F.xxhash64("vec_id"), F.lit(vb))).withColumn(
+        "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    q_cells = qs.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(qb))).withColumn(
+        "vb", F.explode(F.sequence(F.lit(0), F.lit(vb - 1))))
     cands = (
-        v_cell.groupBy("cell")
-        .cogroup(q_cell.groupBy("cell"))
-        .applyInPandas(_cell_topk(k), TOPK_SCHEMA)
+        v_cells.groupBy("vb", "qb")
+        .cogroup(q_cells.groupBy("vb", "qb"))
+        .applyInPandas(_cell_screen(k + margin), SCREEN_SCHEMA)
     )
-    found = _merge_topk(cands, k)
-    counts = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("found"))
-    short = (
-        qs.select("query_id").join(counts, "query_id", "left")
-        .where(F.coalesce(F.col("found"), F.lit(0)) < min(k, n))
-        .select("query_id")
+    vecs = vectors.where(usable()).select("vec_id", F.col("embedding").alias("v"))
+    scored = (
+        cands.join(qs.select("query_id", F.col("embedding").alias("q")), "query_id")
+        .join(vecs, "vec_id")
+        .select("query_id", "vec_id", exact_distance("q", "v").alias("distance"))
     )
-    fallback = exact_topk(qs.join(short, "query_id", "left_semi"), vectors, k)
-    return found.join(short, "query_id", "left_anti").unionByName(fallback)
+    return _merge_topk(scored, k)
 
 
 def vector_problems(vectors: DataFrame, chunk_keys: DataFrame) -> DataFrame:

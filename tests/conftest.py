@@ -6,8 +6,14 @@ import os
 import sys
 import tempfile
 
+import time
+
 import pytest
 
+# Collected timestamps are rendered in the process time zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
