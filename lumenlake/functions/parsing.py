@@ -79,3 +79,15 @@ def json_string(x: Column) -> Column:
     """A string as a quoted, escaped JSON string literal."""
     encoded = F.to_json(F.array(x))
     return encoded.substr(F.lit(2), F.length(encoded) - 2)
+
+
+def with_computed(df, columns: dict[str, Column]):
+    """Add columns computed once per row, whatever later refers to them.
+
+    Spark may inline a derived column into every expression that uses it, and
+    push filters below the projection that defines it, so an expensive parse
+    can run once per reference.  Computing the columns inside a generator
+    (``inline`` of a one-element array) stops both: later filters and
+    projections see plain columns.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenlake.functions.textsplit import CHUNK_OVERLAP, CHUNK_SIZE, split_text
+from lumenlake.session import spread
 
 CHUNK_KEY = ["source", "page", "chunk_no"]
 # Corpus order of chunks: file, then page, then chunk.
@@ -39,18 +40,6 @@ def _chunker(size: int, overlap: int):
     return chunk_text
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give per-row Python work at least one partition per core.
-
-    Inputs stored as one large file arrive in one partition; a round-robin
-    repartition spreads them.  Inputs already split finely are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def chunk_pages(pages: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     """Chunks of every page with ``file_id``, ``source``, ``page``, ``chunk_no``, ``text``."""
     chunked = spread(pages).select(

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenlake.functions.parsing import with_computed
 from lumenlake.functions.rules import reading_errors
 from lumenlake.sources.topic import decode_messages, message_fields
 
@@ -23,7 +24,7 @@ def with_message_errors(topic: DataFrame) -> DataFrame:
     """Decoded messages plus ``errors`` (``value:not_json`` or reading labels)."""
     decoded = decode_messages(topic)
     errors = F.when(F.col("decodable"), reading_errors(message_fields())).otherwise(F.array(F.lit(NOT_JSON)))
-    return decoded.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0)
+    return with_computed(decoded, {"errors": errors}).withColumn("accepted", F.size("errors") == 0)
 
 
 def replay_messages(topic: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenlake.functions.parsing import format_micros, json_double, json_string
+from lumenlake.functions.parsing import format_micros, json_double, json_string, with_computed
 from lumenlake.functions.rules import (
     LABELS,
     ReadingFields,
@@ -19,6 +19,7 @@ from lumenlake.functions.rules import (
     silver_keep,
     silver_reject_reason,
 )
+from lumenlake.session import spread
 from lumenlake.sources.records import RECORD_FIELDS, record_fields
 
 READING_COLUMNS = ["meter_id", "building", "consumption_kwh", "timestamp"]
@@ -30,12 +31,19 @@ def with_validation(df: DataFrame, fields: ReadingFields) -> DataFrame:
     ``kwh_value`` and ``ts_value`` hold the parsed consumption and instant,
     whether or not the record as a whole passes.
     """
-    return (
-        df.withColumn("errors", reading_errors(fields))
-        .withColumn("accepted", F.size("errors") == 0)
-        .withColumn("kwh_value", fields.kwh)
-        .withColumn("ts_value", fields.ts)
+    typed = with_computed(spread(df), {
+        "v_meter_id": fields.meter_id, "v_building": fields.building,
+        "v_kwh_present": fields.kwh_present, "kwh_value": fields.kwh,
+        "v_ts_present": fields.ts_present, "ts_value": fields.ts,
+    })
+    plain = ReadingFields(
+        meter_id=F.col("v_meter_id"), building=F.col("v_building"),
+        kwh_present=F.col("v_kwh_present"), kwh=F.col("kwh_value"),
+        ts_present=F.col("v_ts_present"), ts=F.col("ts_value"),
     )
+    checked = with_computed(typed, {"errors": reading_errors(plain)})
+    return checked.withColumn("accepted", F.size("errors") == 0).drop(
+        "v_meter_id", "v_building", "v_kwh_present", "v_ts_present")
 
 
 def validate_records(records: DataFrame) -> DataFrame:

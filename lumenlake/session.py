@@ -68,3 +68,19 @@ def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A table stored as one large row group is scanned by a single task; a
+    round-robin repartition spreads its rows.  Inputs already split into at
+    least as many partitions as there are cores, as at scale, are left alone,
+    and so are streams, whose micro-batches Spark plans itself.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

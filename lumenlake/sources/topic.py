@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from lumenlake.functions.parsing import (
     epoch_seconds_to_timestamp,
+    with_computed,
     number_from_text,
     timestamp_from_text,
 )
 from lumenlake.functions.rules import ReadingFields
+from lumenlake.session import spread
 
 PAYLOAD_SCHEMA = (
     "struct<meter_id variant, building variant, consumption_kwh variant, "
@@ -28,8 +30,8 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
-# One JSON object, optionally surrounded by JSON white space.
-OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+# White space JSON allows around a value.
+JSON_SPACE = " \t\n\r"
 NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
@@ -54,17 +56,24 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     ``msg_time``, ``key`` and ``value``.
     """
     data = F.make_valid_utf8(F.col("value").cast("string"))
-    parsed = topic.select(
+    texts = spread(topic).select(
         "partition", "offset", "msg_time", "key", "value",
         F.when(F.col("key").isNotNull(), F.make_valid_utf8(F.col("key").cast("string"))).alias("key_text"),
         data.alias("data"),
-        F.from_json(data, PAYLOAD_SCHEMA, JSON_OPTIONS).alias("j"),
-    )
-    decodable = (
-        F.col("j").isNotNull()
-        & F.col("j._corrupt_record").isNull()
-        & F.col("data").rlike(OBJECT_TEXT)
     )
+    # Parse inside a generator: filters on the decoded fields cannot be
+    # pushed below it, so each message is parsed once, not once per field.
+    trimmed = F.btrim(F.col("data"), F.lit(JSON_SPACE))
+    parsed = with_computed(texts, {
+        "j": F.from_json(F.col("data"), PAYLOAD_SCHEMA, JSON_OPTIONS),
+        "is_object_text": trimmed.startswith("{") & trimmed.endswith("}"),
+    })
+    parsed = with_computed(parsed, {
+        "decodable": F.coalesce(
+            F.col("j").isNotNull() & F.col("j._corrupt_record").isNull() & F.col("is_object_text"),
+            F.lit(False)),
+    })
+    decodable = F.col("decodable")
     kwh_v = F.col("j.consumption_kwh")
     ts_v = F.col("j.timestamp")
     kwh = (
@@ -76,16 +85,15 @@ def decode_messages(topic: DataFrame) -> DataFrame:
         .when(_vtype(ts_v).rlike(NUMERIC_VARIANT),
               epoch_seconds_to_timestamp(F.try_variant_get(ts_v, "$", "decimal(38,9)")))
     )
-    return parsed.select(
-        "partition", "offset", "msg_time", "key", "value", "key_text", "data",
-        decodable.alias("decodable"),
-        F.when(decodable, _string_or_null(F.col("j.meter_id"))).alias("meter_id"),
-        F.when(decodable, _string_or_null(F.col("j.building"))).alias("building"),
-        (decodable & _present(kwh_v)).alias("kwh_present"),
-        F.when(decodable, kwh).alias("kwh"),
-        (decodable & _present(ts_v)).alias("ts_present"),
-        F.when(decodable, ts).alias("ts"),
-    )
+    fields = with_computed(parsed, {
+        "meter_id": F.when(decodable, _string_or_null(F.col("j.meter_id"))),
+        "building": F.when(decodable, _string_or_null(F.col("j.building"))),
+        "kwh_present": decodable & _present(kwh_v),
+        "kwh": F.when(decodable, kwh),
+        "ts_present": decodable & _present(ts_v),
+        "ts": F.when(decodable, ts),
+    })
+    return fields.drop("j", "is_object_text")
 
 
 def message_fields() -> ReadingFields:
