@@ -183,11 +183,13 @@ def merge_ambiguity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.ambiguity_report(_silver(spark, tables_dir), _updates(spark, tables_dir))
 
 
-def lakehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lakehouse_refresh(spark: SparkSession, tables_dir: str, fail_on_gate: bool = False) -> DataFrame:
     """Raw records to Bronze and Silver, upserts, the blocking gate, then Gold.
 
-    Gold is written only when the gate passes; otherwise the gate's error is
-    raised after its outcome is stored and Gold keeps its previous contents.
+    Returns Silver after the upserts.  The gate's outcome is stored; Gold is
+    written only when it passes, so a failed gate leaves Gold as it was.
+    With ``fail_on_gate`` a failed gate also raises; by default it is logged
+    as an error and the refreshed Silver is still returned.
     """
     use_utc(spark)
     run = new_run_dir(spark, "lakehouse")
@@ -205,7 +207,13 @@ def lakehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise AssertionError("an append with extra columns was accepted")
     result = apply_batches(spark, silver, _updates(spark, tables_dir))
     Q.quality_gate(result).write.parquet(f"{run}/gate")
-    Q.evaluate_gate(result)
+    try:
+        Q.evaluate_gate(result)
+    except Q.QualityGateError as exc:
+        if fail_on_gate:
+            raise
+        log.error("Gold not published: %s", exc)
+        return result
     R.gold_rollup(result).write.parquet(f"{run}/gold")
     return result
 
