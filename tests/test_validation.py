@@ -122,3 +122,31 @@ def test_message_value_round_trip_keeps_microseconds(spark):
     assert parsed[0]["timestamp"] == "2026-03-01T00:00:00.000001"
     assert parsed[1]["timestamp"] == "2026-03-01T00:00:00.000002"
     assert parsed[1]["building"] == "B\"q"
+
+
+def test_building_consumption_matches_python(spark, sf001):
+    import math
+    from lumenlake.plans import producer
+    pdf = pd.read_parquet(os.path.join(sf001, "device_records.parquet"))
+    pdf = pdf.astype(object).where(pdf.notna(), None)
+    best = {}
+    for rec in pdf.to_dict("records"):
+        if ref.record_errors(rec):
+            continue
+        kwh = ref.number(rec["consumption_kwh"])
+        if not (kwh > 0):
+            continue
+        key = (rec["meter_id"], ref.instant(rec["reading_ts"]))
+        order = (rec["received_at"], rec["record_id"])
+        if key not in best or order < best[key][0]:
+            best[key] = (order, rec["building"], kwh)
+    per = {}
+    for (_, b, kwh) in best.values():
+        per.setdefault(b, []).append(kwh)
+    got = {r.building: r for r in producer.building_consumption(spark, sf001).collect()}
+    assert set(got) == set(per)
+    for b, vals in per.items():
+        r = got[b]
+        assert r.total_readings == len(vals)
+        assert math.isclose(r.total_consumption, sum(vals), rel_tol=1e-9)
+        assert r.max_consumption == max(vals) and r.min_consumption == min(vals)
