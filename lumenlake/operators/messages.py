@@ -135,10 +135,15 @@ def resume_from(topic: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_meters(accepted: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per building: HyperLogLog estimate of distinct meters, exact reading count."""
+def approx_distinct_meters(accepted: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per building: HyperLogLog estimate of distinct meters, exact reading count.
+
+    DataSketches HLL keeps exact coupon lists while a group is small and about
+    1% relative error (at ``lg_config_k`` 14) once it is large; its sketches
+    are built map-side and merged, so a hot building costs one sketch.
+    """
     return accepted.groupBy("building").agg(
-        F.approx_count_distinct("meter_id", rsd).cast("double").alias("approx_meters"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("meter_id", lg_config_k)).cast("double").alias("approx_meters"),
         F.count(F.lit(1)).alias("readings"),
     )
 
