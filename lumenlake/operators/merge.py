@@ -35,7 +35,7 @@ def ambiguous_keys(target: DataFrame, source: DataFrame, keys: list[str], broadc
 
 
 def merge(target: DataFrame, source: DataFrame, keys: list[str] | None = None,
-          check: bool = True) -> DataFrame:
+          check: bool = True, broadcast: bool | None = None) -> DataFrame:
     """Upsert ``source`` into ``target``: update every matching row, insert the rest.
 
     ``keys`` defaults to ``["meter_id"]``, so one source row rewrites all of a
@@ -47,7 +47,8 @@ def merge(target: DataFrame, source: DataFrame, keys: list[str] | None = None,
     values = [c for c in READING_COLUMNS if c not in keys]
     target = target.select(*READING_COLUMNS)
     source = source.select(*READING_COLUMNS).distinct()
-    broadcast = small_enough(source, BROADCAST_BATCH_ROWS)
+    if broadcast is None:
+        broadcast = small_enough(source, BROADCAST_BATCH_ROWS)
     if check and ambiguous_keys(target, source, keys, broadcast).limit(1).count() > 0:
         raise AmbiguousMergeError(f"two different source rows match one target row on {keys}")
     incoming = source.select(*keys, *[F.col(c).alias(f"src_{c}") for c in values]).withColumn(
@@ -76,3 +77,26 @@ def ambiguity_report(target: DataFrame, updates: DataFrame) -> DataFrame:
         "batch_id", "meter_id", "source_rows", "distinct_rows",
         F.coalesce(F.col("target_rows"), F.lit(0)).alias("target_rows"),
     )
+
+
+def first_ambiguous_batch(target: DataFrame, updates: DataFrame, keys: list[str] | None = None) -> int | None:
+    """The first batch a strict merge in batch order would refuse, or None.
+
+    A batch is refused when a key it gives with two different rows already
+    exists: in the target, or inserted or updated by an earlier batch.  One
+    pass over all batches answers for every batch at once.
+    """
+    keys = keys or ["meter_id"]
+    rows = updates.select("batch_id", *READING_COLUMNS).distinct()
+    multi = rows.groupBy("batch_id", *keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    earliest = rows.groupBy(*keys).agg(F.min("batch_id").alias("first_batch"))
+    multi_keys = multi.select(*keys).distinct()
+    # Only the few keys given twice are looked up, streaming the target past them.
+    probe = F.broadcast(multi_keys) if small_enough(multi_keys, BROADCAST_BATCH_ROWS) else multi_keys
+    in_target = target.select(*keys).join(probe, keys, "inner").distinct().withColumn("in_target", F.lit(True))
+    bad = (
+        multi.join(earliest, keys, "left")
+        .join(in_target, keys, "left")
+        .where(F.col("in_target").isNotNull() | (F.col("first_batch") < F.col("batch_id")))
+    )
+    return bad.agg(F.min("batch_id")).first()[0]

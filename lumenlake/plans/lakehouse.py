@@ -14,6 +14,7 @@ from lumenlake.operators import quality as Q
 from lumenlake.operators import readings as R
 from lumenlake.operators.lineage import RunTracker
 from lumenlake.operators.messages import accepted_with_arrival
+from lumenlake.plans.sizing import small_enough
 from lumenlake.session import new_run_dir, read_table, use_utc
 from lumenlake.sources.store import READING_SCHEMA, SchemaMismatchError, Table
 
@@ -144,17 +145,23 @@ def apply_batches(spark: SparkSession, table: Table, updates: DataFrame, keys: l
     """Merge every batch in ascending batch_id, committing after each one.
 
     Each merge reads the last committed version and writes a new one, so the
-    plan never grows across batches.  With a ``progress`` table the last
-    merged batch is recorded after each commit and a restart skips it.
+    plan never grows across batches.  Ambiguity is checked for all batches in
+    one pass first: batches before the first refused one are committed, then
+    the merge fails.  With a ``progress`` table the last merged batch is
+    recorded after each commit and a restart skips it.
     """
     done = None
     if progress is not None and progress.exists():
         done = progress.read().agg(F.max("batch_id")).first()[0]
-    ids = [r[0] for r in updates.select("batch_id").distinct().orderBy("batch_id").collect()]
+    pending = updates if done is None else updates.where(F.col("batch_id") > done)
+    refused = M.first_ambiguous_batch(table.read(), pending, keys)
+    broadcast = small_enough(pending, M.BROADCAST_BATCH_ROWS)
+    ids = [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
     for b in ids:
-        if done is not None and b <= done:
-            continue
-        merged = M.merge(table.read(), updates.where(F.col("batch_id") == b), keys)
+        if refused is not None and b >= refused:
+            raise M.AmbiguousMergeError(f"batch {b}: two different source rows match one target row")
+        merged = M.merge(table.read(), pending.where(F.col("batch_id") == b), keys, check=False,
+                         broadcast=broadcast)
         table.overwrite(merged)
         if progress is not None:
             progress.append(spark.createDataFrame([(int(b),)], progress.schema))

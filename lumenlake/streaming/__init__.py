@@ -21,6 +21,7 @@ from lumenlake.operators import ranking as RK
 from lumenlake.operators import readings as R
 from lumenlake.operators import lexical as X
 from lumenlake.operators import vectors as V
+from lumenlake.plans.lakehouse import apply_batches
 from lumenlake.plans.sizing import small_enough
 from lumenlake.session import new_run_dir, read_table, use_utc, utc_times
 from lumenlake.sources.store import READING_SCHEMA, Table
@@ -107,13 +108,7 @@ def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     progress = Table(spark, f"{run}/progress", T.StructType([T.StructField("batch_id", T.LongType())]))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        done = progress.read().agg(F.max("batch_id")).first()[0] if progress.exists() else None
-        ids = [r[0] for r in batch.select("batch_id").distinct().orderBy("batch_id").collect()]
-        for b in ids:
-            if done is not None and b <= done:
-                continue
-            silver.overwrite(M.merge(silver.read(), batch.where(F.col("batch_id") == b)))
-            progress.append(spark.createDataFrame([(int(b),)], progress.schema))
+        apply_batches(spark, silver, batch, progress=progress)
 
     drain(read_stream(spark, table_path(tables_dir, "reading_updates")), handle, f"{run}/checkpoint")
     return silver.read()

@@ -147,3 +147,16 @@ def test_run_status_cases(spark):
     assert st == {"r1": "completed", "r2": "failed", "r3": "running", "r4": "completed"}
     d = L.stage_durations(spark.createDataFrame(rows, ev)).first()
     assert d.runs == 1 and d.max_seconds == 5.0
+
+
+def test_first_ambiguous_batch(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("batch_id", T.LongType())] + READING_SCHEMA.fields)
+    target = readings(spark, [("M1", "A", 1.0, T0)])
+    ups = spark.createDataFrame([
+        (1, "M9", "A", 1.0, T0), (1, "M9", "A", 2.0, T0),
+        (2, "M1", "A", 3.0, T0), (2, "M1", "A", 3.0, T0),
+        (3, "M9", "A", 4.0, T0), (3, "M9", "A", 5.0, T0),
+    ], schema)
+    assert M.first_ambiguous_batch(target, ups) == 3
+    assert M.first_ambiguous_batch(target, ups.where("batch_id < 3")) is None
