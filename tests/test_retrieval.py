@@ -67,7 +67,7 @@ def test_chunks_match_python(corpus, sf001):
     assert sorted(want) == sorted(zip(got.source, got.page, got.chunk_no, got.text))
 
 
-def _bm25_reference(chunks: pd.DataFrame, question: str | None):
+def _bm25_brute_force(chunks: pd.DataFrame, question: str | None):
     toks = [str(t).lower().split() for t in chunks.text]
     n = len(toks)
     avg = sum(map(len, toks)) / n
@@ -92,7 +92,7 @@ def test_bm25_topk_matches_brute_force(corpus):
     chunks = corpus.chunks.toPandas().sort_values(["file_id", "page", "chunk_no"]).reset_index(drop=True)
     got = corpus.lexical(k).toPandas()
     for q in corpus.questions.toPandas().itertuples():
-        scores = _bm25_reference(chunks, q.question)
+        scores = _bm25_brute_force(chunks, q.question)
         order = sorted(range(len(chunks)), key=lambda i: (-round(scores[i], 6), i))[:k]
         want = [(chunks.source[i], int(chunks.page[i]), int(chunks.chunk_no[i])) for i in order]
         mine = got[got.query_id == q.query_id].sort_values("rank")

@@ -1,4 +1,4 @@
-"""Queries compared with the reference SQL kept beside their code, run in DuckDB."""
+"""Queries compared with the SQL statements kept beside their code, run in DuckDB."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def _rows(records):
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[1] for c in CASES])
-def test_query_matches_reference_sql(spark, which, request, fn, sql):
+def test_query_matches_sql(spark, which, request, fn, sql):
     folder = request.getfixturevalue(which)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -9,7 +9,7 @@ import pandas as pd
 
 from lumenlake.operators import messages as MSG
 from lumenlake.session import read_table
-import reference_rules as ref
+import plain_rules as ref
 
 
 def _accepted_pandas(folder):

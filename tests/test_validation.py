@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lumenlake.operators import messages as MSG
 from lumenlake.operators import readings as R
-import reference_rules as ref
+import plain_rules as ref
 
 
 def _records(spark, folder):
@@ -19,7 +19,7 @@ def _records(spark, folder):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_record_errors_match_reference(spark, which, request):
+def test_record_errors_match_python(spark, which, request):
     folder = request.getfixturevalue(which)
     recs = _records(spark, folder)
     got = {r.record_id: list(r.errors) for r in R.validate_records(recs).collect()}
@@ -34,7 +34,7 @@ def test_record_errors_match_reference(spark, which, request):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_message_errors_match_reference(spark, which, request):
+def test_message_errors_match_python(spark, which, request):
     folder = request.getfixturevalue(which)
     from lumenlake.session import read_table
     topic = read_table(spark, folder, "meter_topic")
@@ -56,7 +56,7 @@ def test_message_errors_match_reference(spark, which, request):
     assert not bad, bad[:5]
 
 
-def test_bronze_instants_match_reference(spark, sf001):
+def test_bronze_instants_match_python(spark, sf001):
     recs = _records(spark, sf001)
     got = {r.record_id: r for r in R.bronze_records(recs).collect()}
     pdf = pd.read_parquet(os.path.join(sf001, "device_records.parquet"))
