@@ -28,9 +28,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenlake.llm.common import stored, text_slices
+from lumenlake.llm.common import stored, text_slices, texts_by_id
 from lumenlake.llm.components import connected_components
-from lumenlake.session import read_table, spread
+from lumenlake.session import read_table
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -94,11 +94,11 @@ def golay_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, print: long) for every row of ``docs``; null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_slices(batches):
+        for part, texts in text_slices(batches):
             values = np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(values)], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values)], ["doc_id", "print"])
 
-    return spread(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(run, "doc_id long, print long")
+    return texts_by_id(docs).mapInArrow(run, "doc_id long, print long")
 
 
 def _keyed(prints: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenlake.llm.tokens import read_tokenizer, texts_by_id, token_blocks
+from lumenlake.llm.common import texts_by_id
+from lumenlake.llm.tokens import read_tokenizer, token_blocks
 from lumenlake.session import read_table
 
 SEQUENCE_TOKENS = 2048

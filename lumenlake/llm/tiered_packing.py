@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenlake.llm.tokens import read_tokenizer, texts_by_id, token_blocks
+from lumenlake.llm.common import texts_by_id
+from lumenlake.llm.tokens import read_tokenizer, token_blocks
 from lumenlake.session import read_table
 
 CONTEXTS = (2048, 1024, 512, 256)

@@ -7,11 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lumenlake.llm.common import text_slices
-from lumenlake.session import spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -74,8 +71,8 @@ def token_blocks(batches: Iterator[pa.RecordBatch], definition: str, size: int =
     """Yield (doc_id, ids and the end-of-document id) in lists of about ``size`` tokens."""
     words, end = WordIds(definition), np.array([END_OF_DOCUMENT], "<u4").tobytes()
     block, total = [], 0
-    for keys, texts in text_slices(batches):
-        for key, text in zip(keys.to_pylist(), texts):
+    for part, texts in text_slices(batches):
+        for key, text in zip(part.column("doc_id").to_pylist(), texts):
             block.append((key, words.text(text) + end))
             total += len(block[-1][1]) // 4
             if total >= size:
@@ -84,7 +81,3 @@ def token_blocks(batches: Iterator[pa.RecordBatch], definition: str, size: int =
     if block:
         yield block
 
-
-def texts_by_id(docs: DataFrame) -> DataFrame:
-    """(doc_id: long, text) over enough partitions to use every core."""
-    return spread(docs.select(F.col("doc_id").cast("long"), "text"))
