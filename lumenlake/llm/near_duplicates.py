@@ -140,6 +140,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return prints.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of each group of near duplicates: the one with the smallest doc_id.
+
+    All columns stay.  Repeats of that row go too.  Rows without a doc_id cannot
+    stand for a group or be dropped for one; only exact repeats of their text go.
+    """
+    groups = near_duplicates(docs, words)
+    first = groups.where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept"]), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all stored documents."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from lumenlake.llm.near_duplicates import fingerprint, golay_keys, linked_prints, near_duplicates
+from lumenlake.llm.near_duplicates import fingerprint, golay_keys, linked_prints, near_duplicates, without_near_duplicates
 
 
 def test_words_two_bits_apart_share_a_key():
@@ -80,3 +80,9 @@ def test_empty_table(spark):
 def test_fingerprint_matches_the_engine_hash(spark):
     row = spark.createDataFrame([("ünï two three",)], "t string").select(F.xxhash64("t").alias("h")).first()
     assert fingerprint("ünï  Two\tthree") == row.h & (1 << 64) - 1
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(3, "same words here", "a"), (2, "same words here", "b"), (2, "same words here", "b"), (9, "quite another text", "c"), (None, "no id", "d"), (None, "no id", "d"), (None, "nor here", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    assert sorted(r.kept for r in without_near_duplicates(docs).collect()) == ["b", "c", "d", "e"]
