@@ -100,14 +100,14 @@ def judge_by_host(docs: DataFrame, worst_rate: float = WORST_HOST_RATE) -> DataF
     """Measures and verdict of every row of ``docs`` (doc_id, text, source).
 
     Returns doc_id, source, MEASURES, base_failed, host_rate and kept.  A row is
-    kept if it fails no rule and its host's shrunk failure rate is at most
-    ``worst_rate``.  Null and blank texts have no words and fail.  Repeated rows
+    kept if it passes the base rules and its host's shrunk failure rate, over all
+    rules, is at most ``worst_rate``.  Null and blank texts have no words and fail.  Repeated rows
     are judged each; other columns are ignored.
     """
     judged = stored(measure(docs).withColumn("base_failed", base_failed()).withColumn("failed", rule_failed()), "measures")
     hosts = host_rates(judged).select(F.col("source").alias("host"), F.col("rate").alias("host_rate"))
     joined = judged.join(hosts, judged.source.eqNullSafe(hosts.host))
-    return joined.select("doc_id", "source", *MEASURES, "base_failed", "host_rate", (~F.col("failed") & (F.col("host_rate") <= worst_rate)).alias("kept"))
+    return joined.select("doc_id", "source", *MEASURES, "base_failed", "host_rate", (~F.col("base_failed") & (F.col("host_rate") <= worst_rate)).alias("kept"))
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
