@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 CACHED_WORDS = 600_000
 BLOCK_TOKENS = 4_000_000
+CLOSING = b".,;:!?*#%&$|"
+#: Letters that stand for the bytes 0x7F to 0xA0 and 0xAD in byte-level vocabularies.
+BYTE_LETTERS = {byte: 289 + i for i, byte in enumerate([*range(0x7F, 0xA1), 0xAD])}
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -26,12 +30,16 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Ids of words as bytes (little-endian, 32 bits each), encoded when first seen.
 
     Only for tokenizers that drop white space, so that a text's ids are those
-    of its words in turn.  Words of ASCII letters skip the normalizing steps
-    where these would only lower their case.
+    of its words in turn.  Where a tokenizer also parts letters from punctuation
+    and only lowers their case, words of Latin letters skip its slower steps.
     """
 
     def __init__(self, definition: str):
@@ -39,24 +47,25 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        probes = "The", "tokenizing", "ofthe", "zqxj"
         self.wordwise = self._encode("The end.\n of it") == b"".join(map(self._encode, ("The", "end.", "of", "it")))
-        self.plain = self.wordwise and all(self._encode(p) == self._merge(p.lower()) for p in probes)
-        self.split = self.plain and self._encode("end.,") == self._merge("end") + self._encode(".,")
+        self.plain = self.wordwise and all(self._encode(p) == self._merge(p.lower()) for p in ("The", "ofthe", "zqxj", "Éàß"))
+        self.plain = self.plain and self._encode("end.,") == self._merge("end") + self._encode(".,")
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _merge(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        return _packed([t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))])
 
     def __missing__(self, word: bytes) -> bytes:
-        if self.plain and word.isalpha():
-            ids = self._merge(word.decode().lower())
-        elif self.split and word[-1:] in (b".", b",") and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
+        letters = word.rstrip(CLOSING)
+        text = letters.decode()
+        if not (self.plain and text.isalpha() and max(text) < "\u0180" and "İ" not in text):
             ids = self._encode(word.decode())
+        elif len(letters) < len(word):
+            ids = self[letters] + self[word[len(letters):]]
+        else:
+            ids = self._merge(text.lower())
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids

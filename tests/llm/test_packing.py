@@ -32,7 +32,7 @@ def docs(spark):
 
 def test_word_ids_equal_the_tokenizer(expected):
     words = WordIds(read_tokenizer())
-    assert words.plain and words.split
+    assert words.plain
     assert [np.frombuffer(words.text(t or ""), "<u4").tolist() + [1] for t in TEXTS] == expected
 
 
