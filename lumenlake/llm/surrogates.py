@@ -38,6 +38,13 @@ PATTERNS = (
     rf"(?<!\p{{L}}){TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 )
 ENTITY = "|".join(PATTERNS)
+#: What every entity contains, found much faster: a digit, an at sign or a title and a capital.
+HINT = rf"[0-9@]|(?=[MFSHDPГг])(?<!\p{{L}}){TITLE}\p{{Lu}}"
+
+
+def holds_entity() -> Column:
+    """Whether ``text`` has an entity; false if it is null."""
+    return F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
 
 
 def mentions(docs: DataFrame) -> DataFrame:
@@ -130,16 +137,15 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     Rows that share a doc_id, or have none, are each replaced in full.
     """
     columns, docs = docs.columns, spread(docs)
-    listed = stored(mentions(docs.where(F.col("text").rlike(ENTITY))), "mentions")
+    listed = stored(mentions(docs.where(holds_entity())), "mentions")
     entities = listed.groupBy("kind", "entity").agg(F.min("gender").alias("gender"))
     written = listed.join(assign_surrogates(entities, key), ["kind", "entity"]).select("doc_id", F.struct("found", _written().alias("written")).alias("pair"))
     pairs = written.groupBy(F.col("doc_id").alias("in_doc")).agg(F.map_from_entries(F.collect_set("pair")).alias("in_place"))
-    holds = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
-    marked = docs.where(holds).select(F.struct(*[docs[c] for c in columns]).alias("row"))
+    marked = docs.where(holds_entity()).select(F.struct(*[docs[c] for c in columns]).alias("row"))
     joined = marked.join(pairs, F.col("row.doc_id").eqNullSafe(F.col("in_doc")))
     between, found = F.split("row.text", ENTITY, -1), F.regexp_extract_all("row.text", F.lit(ENTITY), F.lit(0))
     text = F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(F.element_at("in_place", b), F.lit("")))), "")
-    return docs.where(~holds).union(joined.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in columns]))
+    return docs.where(~holds_entity()).union(joined.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in columns]))
 
 
 def surrogate_key(spark: SparkSession) -> str:
