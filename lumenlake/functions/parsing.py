@@ -3,6 +3,7 @@
 All of them are built-in Spark expressions, so they run inside whole-stage
 code generation; none calls Python per row.  A value that does not follow the
 accepted forms becomes null, so callers can tell "absent" from "unparseable".
+Patterns end in ``\\z``, since ``$`` would also accept a final line break.
 """
 
 from __future__ import annotations
@@ -12,19 +13,19 @@ from pyspark.sql import functions as F
 
 # Decimal number text: optional sign, digits with an optional fraction, an
 # optional exponent; no spaces, commas or unit letters.
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Not-a-number and infinity spellings, in any case, with an optional sign.
-NAN_TEXT = r"^(?i)[+-]?nan$"
-INFINITY_TEXT = r"^(?i)[+-]?(inf|infinity)$"
+NAN_TEXT = r"^(?i)[+-]?nan\z"
+INFINITY_TEXT = r"^(?i)[+-]?(inf|infinity)\z"
 # ISO-8601 date and time: 'T' or one space between, up to six fraction
 # digits, then 'Z', an offset of +hh:mm or -hh:mm, or nothing (UTC).
 ISO_TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-ISO_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Epoch seconds as decimal text.
-EPOCH_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+EPOCH_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Instants a calendar date can name: 0001-01-01 to 9999-12-31, in seconds.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumenlake.session import new_run_dir
+
 MIN_ROWS = 1
 MAX_NULL_RATIO = 0.05
+NAMED_CASES = 20
 
 # Column checks of the gate: (column, check name, expected type).
 EXPECTED_TYPES = [
@@ -51,13 +54,18 @@ def _check_failures(df: DataFrame) -> list[tuple[str, str, Column, Column]]:
 def plain_decimal(x: Column) -> Column:
     """Shortest round-trip text of a double in plain notation ('-3.25', '0.0')."""
     shortest = x.cast("string")
-    fixed = shortest.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), r"\.$", ".0")
+    mantissa, power = F.split_part(shortest, F.lit("E"), F.lit(1)), F.split_part(shortest, F.lit("E"), F.lit(2)).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.0$", ""), "[-.]", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substr(digits, power + 2)
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    sign = F.when(x < 0, "-").otherwise("")
     return (
         F.when(x == F.lit(float("-inf")), F.lit("-Infinity"))
         .when(x == F.lit(float("inf")), F.lit("Infinity"))
         .when(~shortest.rlike("E"), shortest)
-        .otherwise(F.coalesce(trimmed, shortest))
+        .otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
     )
 
 
@@ -67,15 +75,26 @@ def schema_problems(df: DataFrame) -> list[str]:
     return [name for name, t in EXPECTED_TYPES if name not in fields or fields[name] != t]
 
 
+def conforming(df: DataFrame) -> DataFrame:
+    """The table with every declared column in its declared type, null where it has none."""
+    types, problems = dict(EXPECTED_TYPES), schema_problems(df)
+    return df.withColumns({
+        c: (F.col(c).try_cast(types[c]) if c in df.columns and isinstance(df.schema[c].dataType, T.AtomicType) else F.lit(None).cast(types[c]))
+        for c in problems
+    }) if problems else df
+
+
 def measures(df: DataFrame) -> DataFrame:
-    """One row: rows, per-column missing counts, check failures, distinct ids."""
-    problems = schema_problems(df)
-    if problems:
-        raise QualityGateError(f"column_checks: wrong or missing columns {problems}")
-    cols = df.columns
+    """One row: rows, per-column missing counts, check failures, distinct ids.
+
+    A declared column that is absent or mistyped fails the column checks once;
+    its values are not checked further.
+    """
+    cols, problems = df.columns, schema_problems(df)
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(_missing(df, c)).alias(f"missing_{i}") for i, c in enumerate(cols)]
-    aggs += [F.count_if(fails).alias(f"fail_{i}") for i, (_, _, fails, _) in enumerate(_check_failures(df))]
+    df = conforming(df)
+    aggs += [F.count_if(fails & F.lit(column not in problems)).alias(f"fail_{i}") for i, (column, _, fails, _) in enumerate(_check_failures(df))]
     aggs += [
         F.count_distinct("meter_id").alias("distinct_ids"),
         F.max(F.col("meter_id").isNull().cast("int")).alias("has_null_id"),
@@ -98,9 +117,9 @@ def _worst(cols: list[str]) -> tuple[Column, Column]:
 
 def _summary(df: DataFrame, min_rows: int, max_null_ratio: float) -> DataFrame:
     cols = df.columns
-    checks = _check_failures(df)
+    checks = _check_failures(conforming(df))
     worst, worst_col = _worst(cols)
-    failures = sum((F.col(f"fail_{i}") for i in range(len(checks))), F.lit(0).cast("long"))
+    failures = sum((F.col(f"fail_{i}") for i in range(len(checks))), F.lit(len(schema_problems(df))).cast("long"))
     dupes = F.col("rows") - F.col("distinct_ids") - F.coalesce(F.col("has_null_id"), F.lit(0))
     return measures(df).select(
         F.col("rows").alias("row_count"),
@@ -190,17 +209,24 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def failure_cases(df: DataFrame) -> DataFrame:
-    """Each failing (column, check, value) with the number of rows carrying it."""
+    """Each failing (column, check, value) with the number of rows carrying it.
+
+    A declared column that is absent or mistyped gives one case, its type.
+    """
+    problems, types = schema_problems(df), dict(df.dtypes)
+    wrong = df.sparkSession.createDataFrame([(c, "type", types.get(c), 0) for c in problems], "column string, check string, failure_case string, rows long")
+    df = conforming(df)
     cases = F.array(*[
         F.when(fails, F.struct(F.lit(col).alias("column"), F.lit(check).alias("check"),
                                case.alias("failure_case")))
-        for col, check, fails, case in _check_failures(df)
-    ])
-    return (
+        for col, check, fails, case in _check_failures(df) if col not in problems
+    ] or [F.lit(None).cast("struct<column:string,check:string,failure_case:string>")])
+    found = (
         df.select(F.explode(F.array_compact(cases)).alias("f"))
         .groupBy("f.column", "f.check", "f.failure_case")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+    return found.union(wrong) if problems else found
 
 
 @dataclass
@@ -214,11 +240,12 @@ class GateOutcome:
 
 
 def evaluate_gate(df: DataFrame, min_rows: int = MIN_ROWS, max_null_ratio: float = MAX_NULL_RATIO,
-                  case_limit: int = 20) -> GateOutcome:
+                  cases_path: str | None = None) -> GateOutcome:
     """Run the gate; raise :class:`QualityGateError` on a blocking failure.
 
-    The message names the first failing check and, for column checks, up to
-    ``case_limit`` failure cases.  Duplicate meter ids are logged as a warning.
+    The message names the first failing check.  All failure cases of a column
+    check are stored as a table in a new folder, ``cases_path`` if given; the
+    message names the folder, the number of cases and the most frequent ones.  Duplicate meter ids are logged as a warning.
     """
     row = quality_gate(df, min_rows, max_null_ratio).first()
     outcome = GateOutcome(**row.asDict())
@@ -228,8 +255,11 @@ def evaluate_gate(df: DataFrame, min_rows: int = MIN_ROWS, max_null_ratio: float
     if not outcome.passed:
         detail = ""
         if outcome.failed_check == "column_checks":
-            cases = failure_cases(df).orderBy(F.desc("rows")).limit(case_limit).collect()
-            detail = "; cases: " + ", ".join(f"{r.column}.{r.check}={r.failure_case!r} x{r.rows}" for r in cases)
+            path = cases_path or new_run_dir(df.sparkSession, "failure_cases")
+            failure_cases(df).write.parquet(path)
+            cases = df.sparkSession.read.parquet(path)
+            most = cases.orderBy(F.desc("rows"), "column", "check", "failure_case").limit(NAMED_CASES).collect()
+            detail = f"; {cases.count()} cases in {path}, most frequent: " + ", ".join(f"{r.column}.{r.check}={r.failure_case!r} x{r.rows}" for r in most)
         raise QualityGateError(
             f"quality gate failed on {outcome.failed_check}: rows={outcome.row_count}, "
             f"max_null_ratio={outcome.max_null_ratio}, failures={outcome.failures}{detail}")

@@ -113,25 +113,6 @@ def publish_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def outcome_counts(records: DataFrame) -> DataFrame:
-    """Records and distinct record ids per outcome; both outcomes always present."""
-    v = with_validation(records, record_fields(records)).select("record_id", "accepted")
-    agg = v.agg(
-        F.count_if("accepted").alias("a_records"),
-        F.count_distinct(F.when(F.col("accepted"), F.col("record_id"))).alias("a_distinct"),
-        F.count_if(~F.col("accepted")).alias("r_records"),
-        F.count_distinct(F.when(~F.col("accepted"), F.col("record_id"))).alias("r_distinct"),
-    )
-    return agg.select(
-        F.inline(F.array(
-            F.struct(F.lit("accepted").alias("outcome"), F.col("a_records").alias("records"),
-                     F.col("a_distinct").alias("distinct_records")),
-            F.struct(F.lit("rejected").alias("outcome"), F.col("r_records").alias("records"),
-                     F.col("r_distinct").alias("distinct_records")),
-        ))
-    )
-
-
 def error_label_counts(records: DataFrame) -> DataFrame:
     """Rejected records per error label, with the share of all records.
 
@@ -252,10 +233,3 @@ def duplicate_readings_report(silver: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") >= 2)
     )
-
-
-def add_new_readings(silver: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Silver plus the new rows whose (meter_id, timestamp) it does not hold yet."""
-    fresh = new_rows.select(*READING_COLUMNS).join(
-        silver.select("meter_id", "timestamp"), ["meter_id", "timestamp"], "left_anti")
-    return silver.select(*READING_COLUMNS).unionByName(fresh)

@@ -28,6 +28,8 @@ from pyspark.sql import Window
 
 DIM = 384
 UNIT_TOLERANCE = 1e-3
+#: Distances are compared after rounding to six places, so this far apart they may still be equal.
+TIE_WIDTH = 2e-6
 VECTOR_BLOCK_ROWS = 50_000
 QUESTION_BLOCK_ROWS = 20_000
 TOPK_SCHEMA = "query_id long, vec_id long, distance double"
@@ -56,23 +58,20 @@ def _cell_topk(k: int, sub_batch: int = 256):
             vid = vecs["vec_id"].to_numpy(dtype=np.int64)
             qid_all = qs["query_id"].to_numpy(dtype=np.int64)
             q_all = np.stack(qs["embedding"].to_numpy()).astype(np.float64)
-            m = min(v.shape[0], k + 8)
+            m = min(v.shape[0], k)
             for start in range(0, q_all.shape[0], sub_batch):
                 q = q_all[start:start + sub_batch]
-                # Squared distances by expansion pick candidates; a few spare
-                # ones absorb rounding, then exact distances decide.
+                # Squared distances by expansion pick the candidates: all that
+                # may equal the k-th after rounding.  Exact distances decide.
                 d = (q * q).sum(1)[:, None] + vv[None, :] - 2.0 * (q @ v.T)
-                if m < v.shape[0]:
-                    part = np.argpartition(d, m - 1, axis=1)[:, :m]
-                else:
-                    part = np.tile(np.arange(v.shape[0]), (q.shape[0], 1))
-                diff = q[:, None, :] - v[part]
-                exact = np.einsum("ijk,ijk->ij", diff, diff)
-                order = np.lexsort((vid[part], np.round(exact, 6)), axis=1)[:, :k]
-                rows = np.take_along_axis(part, order, axis=1)
-                out["query_id"].append(np.repeat(qid_all[start:start + sub_batch], rows.shape[1]))
-                out["vec_id"].append(vid[rows].ravel())
-                out["distance"].append(np.take_along_axis(exact, order, axis=1).ravel())
+                kth = np.partition(d, m - 1, axis=1)[:, m - 1]
+                for i, limit in enumerate(kth + TIE_WIDTH):
+                    near = np.nonzero(d[i] <= limit)[0]
+                    exact = np.concatenate([((q[i] - v[near[j:j + 4096]]) ** 2).sum(1) for j in range(0, len(near), 4096)])
+                    order = np.lexsort((vid[near], np.round(exact, 6)))[:k]
+                    out["query_id"].append(np.repeat(qid_all[start + i], len(order)))
+                    out["vec_id"].append(vid[near[order]])
+                    out["distance"].append(exact[order])
         if not out["query_id"]:
             return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "vec_id": pd.Series([], dtype="int64"),
                                  "distance": pd.Series([], dtype="float64")})
@@ -152,9 +151,10 @@ def _cell_screen(keep: int, sub_batch: int = 256):
             for start in range(0, len(q_all), sub_batch):
                 q = q_all[start:start + sub_batch]
                 d = vv[None, :] - 2.0 * (q @ c.T)
-                part = np.argpartition(d, m - 1, axis=1)[:, :m] if m < len(vid) else np.tile(np.arange(len(vid)), (len(q), 1))
-                out_q.append(np.repeat(qid[start:start + sub_batch], part.shape[1]))
-                out_v.append(vid[part].ravel())
+                limit = np.partition(d, m - 1, axis=1)[:, m - 1:m] + TIE_WIDTH
+                row, near = np.nonzero(d <= limit)
+                out_q.append(qid[start + row])
+                out_v.append(vid[near])
         if not out_q:
             return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "vec_id": pd.Series([], dtype="int64")})
         return pd.DataFrame({"query_id": np.concatenate(out_q), "vec_id": np.concatenate(out_v)})

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlake.operators import messages as MSG
 from lumenlake.session import new_run_dir, read_table, use_utc
 
+log = logging.getLogger(__name__)
 # Default moment a consumer stopped, for resuming from its commits.
 DEFAULT_STOP = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
@@ -33,6 +35,7 @@ def consume_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = _topic(spark, tables_dir)
     v = MSG.with_message_errors(topic)
     ok = F.col("accepted")
+    consumed = Observation("consumed")
     out = v.select(
         F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         "partition", "offset",
@@ -43,10 +46,11 @@ def consume_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(~ok, F.col("data")).alias("data"),
         F.when(~ok, F.array_join("errors", ", ")).alias("error"),
         F.when(~ok, F.current_timestamp()).alias("failed_at"),
-    ).observe("consumed", F.count(F.lit(1)).alias("messages"))
+    ).observe(consumed, F.count(F.lit(1)).alias("messages"))
     path = new_run_dir(spark, "consumed")
     out.write.partitionBy("outcome").parquet(path)
-    return spark.read.parquet(f"{path}/outcome=accepted").select(
+    log.info("consumed %d messages", consumed.get["messages"])
+    return spark.read.schema(out.schema).parquet(path).where("outcome = 'accepted'").select(
         "partition", "offset", "meter_id", "building", "consumption_kwh", "timestamp")
 
 

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumenlake.operators import arrivals as A
 from lumenlake.operators import merge as M
 from lumenlake.operators import quality as Q
 from lumenlake.operators import readings as R
 from lumenlake.operators.lineage import RunTracker
 from lumenlake.operators.messages import accepted_with_arrival
-from lumenlake.plans.sizing import small_enough
 from lumenlake.session import new_run_dir, read_table, use_utc
 from lumenlake.sources.store import READING_SCHEMA, SchemaMismatchError, Table
 
 log = logging.getLogger(__name__)
+PROGRESS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("version", T.LongType())])
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +90,16 @@ def duplicate_readings_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.duplicate_readings_report(_silver(spark, tables_dir))
 
 
+def gold_trend_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption per building and UTC day, to watch demand over time."""
+    return A.daily_totals(_silver(spark, tables_dir))
+
+
+def meter_gaps(spark: SparkSession, tables_dir: str, threshold_seconds: int = A.DAY_SECONDS) -> DataFrame:
+    """Times in which a meter sent nothing for longer than the threshold."""
+    return A.meter_gaps(_silver(spark, tables_dir), threshold_seconds)
+
+
 def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a table holding other rows with Silver, after a schema check."""
     silver = _silver(spark, tables_dir)
@@ -147,24 +158,25 @@ def apply_batches(spark: SparkSession, table: Table, updates: DataFrame, keys: l
     Each merge reads the last committed version and writes a new one, so the
     plan never grows across batches.  Ambiguity is checked for all batches in
     one pass first: batches before the first refused one are committed, then
-    the merge fails.  With a ``progress`` table the last merged batch is
-    recorded after each commit and a restart skips it.
+    the merge fails.  With a ``progress`` table (``PROGRESS_SCHEMA``) each batch
+    is recorded with the table version that it will make, before the merge.  It
+    is done once that version is complete, so a restart neither repeats nor
+    skips a batch, wherever the earlier run stopped.
     """
     done = None
     if progress is not None and progress.exists():
-        done = progress.read().agg(F.max("batch_id")).first()[0]
+        done = progress.read().where(F.col("version").isin(table.versions())).agg(F.max("batch_id")).first()[0]
     pending = updates if done is None else updates.where(F.col("batch_id") > done)
     refused = M.first_ambiguous_batch(table.read(), pending, keys)
-    broadcast = small_enough(pending, M.BROADCAST_BATCH_ROWS)
     ids = [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
     for b in ids:
         if refused is not None and b >= refused:
             raise M.AmbiguousMergeError(f"batch {b}: two different source rows match one target row")
-        merged = M.merge(table.read(), pending.where(F.col("batch_id") == b), keys, check=False,
-                         broadcast=broadcast)
-        table.overwrite(merged)
+        merged = M.merge(table.read(), pending.where(F.col("batch_id") == b), keys, check=False)
+        version = table.next_version()
         if progress is not None:
-            progress.append(spark.createDataFrame([(int(b),)], progress.schema))
+            progress.append(spark.createDataFrame([(int(b), version)], progress.schema))
+        table.overwrite(merged, version)
     return table.read()
 
 
@@ -173,8 +185,7 @@ def merge_batches_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = _silver(spark, tables_dir)
     table = Table(spark, new_run_dir(spark, "silver"))
     table.overwrite(silver)
-    progress = Table(spark, new_run_dir(spark, "merge_progress"),
-                     T.StructType([T.StructField("batch_id", T.LongType())]))
+    progress = Table(spark, new_run_dir(spark, "merge_progress"), PROGRESS_SCHEMA)
     return apply_batches(spark, table, _updates(spark, tables_dir), progress=progress)
 
 
@@ -215,7 +226,7 @@ def lakehouse_refresh(spark: SparkSession, tables_dir: str, fail_on_gate: bool =
     result = apply_batches(spark, silver, _updates(spark, tables_dir))
     Q.quality_gate(result).write.parquet(f"{run}/gate")
     try:
-        Q.evaluate_gate(result)
+        Q.evaluate_gate(result, cases_path=f"{run}/failure_cases")
     except Q.QualityGateError as exc:
         if fail_on_gate:
             raise
@@ -255,7 +266,7 @@ def scheduled_lakehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     passed = True
     try:
         with stage("quality_gate"):
-            Q.evaluate_gate(silver)
+            Q.evaluate_gate(silver, cases_path=f"{run}/failure_cases")
     except Q.QualityGateError as exc:
         log.warning("%s", exc)
         passed = False

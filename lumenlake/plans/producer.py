@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlake.operators import readings as R
+from lumenlake.operators.arrivals import lateness_by_gateway
 from lumenlake.operators.messages import with_message_errors
 from lumenlake.session import new_run_dir, read_table, use_utc
 from lumenlake.sources.records import RECORD_FIELDS, record_fields
@@ -37,10 +38,7 @@ def route_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = R.route_records(_records(spark, tables_dir))
     path = new_run_dir(spark, "routes")
     routed.write.partitionBy("route").parquet(path)
-    accepted = spark.read.parquet(f"{path}/route=accepted").withColumn("route", F.lit("accepted"))
-    rejected = spark.read.parquet(f"{path}/route=rejected").withColumn("route", F.lit("rejected"))
-    cols = ["record_id", "route", "meter_id", "building", "consumption_kwh", "timestamp"]
-    return accepted.select(*cols).unionByName(rejected.select(*cols))
+    return spark.read.schema(routed.schema).parquet(path).select(routed.columns)
 
 
 def bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +90,7 @@ def produce_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     path = new_run_dir(spark, "produced")
     out.write.partitionBy("outcome").parquet(path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(out.schema).parquet(path)
     counts = written.agg(
         F.count_if(F.col("outcome") == "accepted").alias("a"),
         F.count_distinct(F.when(F.col("outcome") == "accepted", F.col("record_id"))).alias("ad"),
@@ -139,6 +137,11 @@ def record_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.extra_field_counts(_records(spark, tables_dir))
 
 
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each gateway's records arrive, to choose how long a stream should wait."""
+    return lateness_by_gateway(_records(spark, tables_dir))
+
+
 def dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted readings, one per meter and time: the earliest to arrive."""
     return R.dedup_readings(R.bronze_records(_records(spark, tables_dir)))

@@ -123,18 +123,24 @@ def append_vectors(spark: SparkSession, store_dir: str, chunks: DataFrame, model
 
 def vector_store(spark: SparkSession, base: DataFrame, store_dir: str) -> DataFrame:
     """The given vectors plus those appended to ``store_dir`` so far."""
-    try:
-        appended = spark.read.parquet(store_dir)
-    except Exception:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store_dir)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return base
+    appended = spark.read.parquet(store_dir)
     return base.unionByName(appended.select(*base.columns))
 
 
-def vector_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chunks the vector store lacks; they are embedded and appended once."""
+def vector_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Chunks the vector store lacks; they are embedded and appended once.
+
+    ``store_dir`` keeps appended vectors between runs, so running again with the
+    same folder returns no rows; by default each run starts a new one.
+    """
     c = Corpus(spark, tables_dir)
-    listed = c._materialize(V.missing_vectors(c.chunks, c.vectors).select(*CHUNK_OUT), "missing")
-    append_vectors(spark, f"{c.run}/vector_store", listed)
+    store_dir = store_dir or f"{c.run}/vector_store"
+    store = vector_store(spark, c.vectors, store_dir)
+    listed = c._materialize(V.missing_vectors(c.chunks, store).select(*CHUNK_OUT), "missing")
+    append_vectors(spark, store_dir, listed)
     return listed
 
 
@@ -149,12 +155,8 @@ def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     chunks = c.chunks
     c.index  # writes postings, term statistics and corpus statistics
     store_dir = f"{c.run}/vector_store"
-    for _ in range(2):
-        store = vector_store(spark, c.vectors, store_dir)
-        missing = V.missing_vectors(chunks, store)
-        if missing.limit(1).count() == 0:
-            break
-        append_vectors(spark, store_dir, missing)
+    missing = V.missing_vectors(chunks, vector_store(spark, c.vectors, store_dir))
+    append_vectors(spark, store_dir, c._materialize(missing, "missing"))
     counts = chunks.agg(F.count_distinct("file_id", "page").alias("pages"), F.count(F.lit(1)).alias("chunks")).first()
     log.info("indexed %s pages into %s chunks", counts["pages"], counts["chunks"])
     return chunks.select(*CHUNK_OUT)

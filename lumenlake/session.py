@@ -59,17 +59,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return utc_times(spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")))
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Materialize a DataFrame as Parquet in the shared folder and read it back.
-
-    Used where a plan would otherwise grow across iterations; the written copy
-    survives executor loss, unlike a local checkpoint.
-    """
-    path = new_run_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 

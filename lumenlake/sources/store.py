@@ -55,6 +55,13 @@ class Table:
 
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
+        return [n for n, complete in self._folders() if complete]
+
+    def next_version(self) -> int:
+        """A number that no version has, not even one left by a failed write."""
+        return max((n for n, _ in self._folders()), default=0) + 1
+
+    def _folders(self) -> list[tuple[int, bool]]:
         fs, p, jvm = self._fs()
         if not fs.exists(p):
             return []
@@ -62,8 +69,7 @@ class Table:
         for status in fs.listStatus(p):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    out.append(int(name[1:]))
+                out.append((int(name[1:]), fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))))
         return sorted(out)
 
     def _version_path(self, n: int) -> str:
@@ -79,11 +85,13 @@ class Table:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._version_path(vs[-1]))
 
-    def overwrite(self, df: DataFrame) -> DataFrame:
-        """Replace the contents after a schema check; returns the new contents."""
+    def overwrite(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Replace the contents after a schema check; returns the new contents.
+
+        ``version`` may name the new version, as given by :meth:`next_version`.
+        """
         check_schema(df, self.schema)
-        vs = self.versions()
-        n = (vs[-1] + 1) if vs else 1
+        n = version or self.next_version()
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._version_path(n))
         return self.read()
 

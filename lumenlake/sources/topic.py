@@ -32,6 +32,7 @@ JSON_OPTIONS = {
 }
 # White space JSON allows around a value.
 JSON_SPACE = " \t\n\r"
+LIST_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
@@ -47,26 +48,39 @@ def _string_or_null(v: Column) -> Column:
     return F.when(_vtype(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
+def _one_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value and nothing after it.
+
+    The JSON parser stops after the first value.  In a list with the text's own
+    hash behind it, anything extra changes the number or place of the elements.
+    """
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", LIST_OPTIONS)
+    return (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == mark)
+
+
 def decode_messages(topic: DataFrame) -> DataFrame:
     """Decode each message: key and value text, decodability and typed fields.
 
     Adds ``key_text``, ``data`` (value as UTF-8, invalid bytes replaced),
     ``decodable`` and the fields ``meter_id``, ``building``, ``kwh_present``,
     ``kwh``, ``ts_present``, ``ts``; keeps ``partition``, ``offset``,
-    ``msg_time``, ``key`` and ``value``.
+    ``msg_time``, ``key`` and ``value``.  A value is decodable if it is valid
+    UTF-8 and holds one JSON object and nothing else.
     """
     data = F.make_valid_utf8(F.col("value").cast("string"))
     texts = spread(topic).select(
         "partition", "offset", "msg_time", "key", "value",
         F.when(F.col("key").isNotNull(), F.make_valid_utf8(F.col("key").cast("string"))).alias("key_text"),
         data.alias("data"),
+        F.is_valid_utf8(F.col("value").cast("string")).alias("is_text"),
     )
     # Parse inside a generator: filters on the decoded fields cannot be
     # pushed below it, so each message is parsed once, not once per field.
     trimmed = F.btrim(F.col("data"), F.lit(JSON_SPACE))
     parsed = with_computed(texts, {
         "j": F.from_json(F.col("data"), PAYLOAD_SCHEMA, JSON_OPTIONS),
-        "is_object_text": trimmed.startswith("{") & trimmed.endswith("}"),
+        "is_object_text": trimmed.startswith("{") & trimmed.endswith("}") & F.col("is_text") & _one_value(F.col("data")),
     })
     parsed = with_computed(parsed, {
         "decodable": F.coalesce(
@@ -93,7 +107,7 @@ def decode_messages(topic: DataFrame) -> DataFrame:
         "ts_present": decodable & _present(ts_v),
         "ts": F.when(decodable, ts),
     })
-    return fields.drop("j", "is_object_text")
+    return fields.drop("j", "is_object_text", "is_text")
 
 
 def message_fields() -> ReadingFields:

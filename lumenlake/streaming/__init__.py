@@ -21,7 +21,7 @@ from lumenlake.operators import ranking as RK
 from lumenlake.operators import readings as R
 from lumenlake.operators import lexical as X
 from lumenlake.operators import vectors as V
-from lumenlake.plans.lakehouse import apply_batches
+from lumenlake.plans.lakehouse import PROGRESS_SCHEMA, apply_batches
 from lumenlake.plans.sizing import small_enough
 from lumenlake.session import new_run_dir, read_table, use_utc, utc_times
 from lumenlake.sources.store import READING_SCHEMA, Table
@@ -99,18 +99,31 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "meter_id", "building", "consumption_kwh", "timestamp")
 
 
+def upsert_updates(spark: SparkSession, updates_path: str, silver: Table, work_dir: str) -> None:
+    """Land all updates that have arrived, then merge the new batches in order.
+
+    A batch may lie in several files, which may reach several micro-batches, so
+    merging waits until the stream is drained.  ``work_dir`` keeps the landed
+    updates, the stream's checkpoint and the progress of merging; running again
+    with the same folder merges only what is new.
+    """
+    schema = spark.read.parquet(updates_path).schema
+
+    def land(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work_dir}/landed/epoch={epoch}")
+
+    drain(read_stream(spark, updates_path), land, f"{work_dir}/checkpoint")
+    landed = utc_times(spark.read.schema(schema).parquet(f"{work_dir}/landed"))
+    apply_batches(spark, silver, landed, progress=Table(spark, f"{work_dir}/progress", PROGRESS_SCHEMA))
+
+
 def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each arriving update batch into Silver exactly once, in batch order."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_upsert")
     silver = Table(spark, f"{run}/silver")
     silver.overwrite(read_table(spark, tables_dir, "silver_readings").select(*READING_SCHEMA.fieldNames()))
-    progress = Table(spark, f"{run}/progress", T.StructType([T.StructField("batch_id", T.LongType())]))
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        apply_batches(spark, silver, batch, progress=progress)
-
-    drain(read_stream(spark, table_path(tables_dir, "reading_updates")), handle, f"{run}/checkpoint")
+    upsert_updates(spark, table_path(tables_dir, "reading_updates"), silver, run)
     return silver.read()
 
 

@@ -89,9 +89,8 @@ def record_errors(rec: dict) -> list[str]:
 
 def decode(value: bytes):
     """(decodable, fields) of one message value, as the consumer reads it."""
-    text = value.decode("utf-8", "replace")
     try:
-        obj = json.loads(text)
+        obj = json.loads(value.decode("utf-8"))
     except ValueError:
         return False, None
     if not isinstance(obj, dict):
