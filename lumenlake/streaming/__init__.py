@@ -67,8 +67,12 @@ def drain(stream: DataFrame, handler, checkpoint: str, output_mode: str = "appen
     query.awaitTermination()
 
 
-def ingest_topic(spark: SparkSession, topic_path: str, bronze_dir: str, dead_dir: str, checkpoint: str) -> None:
-    """Drain the topic into Bronze and the dead-letter table."""
+def ingest_topic(spark: SparkSession, topic_path: str, store_dir: str, checkpoint: str) -> None:
+    """Drain the topic into Bronze and the dead-letter table.
+
+    Both are partitions of one table in ``store_dir``, ``sink=bronze`` and
+    ``sink=dead_letter``, so each micro-batch is decoded and written once.
+    """
     def handle(batch: DataFrame, epoch: int) -> None:
         v = MSG.with_message_errors(batch)
         ok = F.col("accepted")
@@ -83,7 +87,7 @@ def ingest_topic(spark: SparkSession, topic_path: str, bronze_dir: str, dead_dir
             F.when(~ok, F.array_join("errors", ", ")).alias("error"),
             F.when(~ok, F.current_timestamp()).alias("failed_at"),
         )
-        out.write.mode("overwrite").partitionBy("sink").parquet(f"{bronze_dir}/_batches/epoch={epoch}")
+        out.write.mode("overwrite").partitionBy("sink").parquet(f"{store_dir}/_batches/epoch={epoch}")
 
     drain(read_stream(spark, topic_path), handle, checkpoint)
 
@@ -92,9 +96,8 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest of the readings topic into Bronze and dead letters; returns Bronze."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_ingest")
-    ingest_topic(spark, table_path(tables_dir, "meter_topic"), f"{run}/bronze", f"{run}/dead_letter",
-                 f"{run}/checkpoint")
-    out = spark.read.parquet(f"{run}/bronze/_batches")
+    ingest_topic(spark, table_path(tables_dir, "meter_topic"), f"{run}/store", f"{run}/checkpoint")
+    out = spark.read.parquet(f"{run}/store/_batches")
     return out.where(F.col("sink") == "bronze").select(
         "partition", "offset", "meter_id", "building", "consumption_kwh", "timestamp")
 

@@ -26,9 +26,9 @@ def _rows(df, cols=None):
 def test_ingest_restart_adds_no_rows(spark, sf001):
     run = tempfile.mkdtemp(prefix="lumenlake-ingest-")
     topic = streaming.table_path(sf001, "meter_topic")
-    streaming.ingest_topic(spark, topic, f"{run}/bronze", f"{run}/dead", f"{run}/checkpoint")
+    streaming.ingest_topic(spark, topic, f"{run}/bronze", f"{run}/checkpoint")
     first = spark.read.parquet(f"{run}/bronze/_batches").count()
-    streaming.ingest_topic(spark, topic, f"{run}/bronze", f"{run}/dead", f"{run}/checkpoint")
+    streaming.ingest_topic(spark, topic, f"{run}/bronze", f"{run}/checkpoint")
     assert spark.read.parquet(f"{run}/bronze/_batches").count() == first
     assert first == read_table(spark, sf001, "meter_topic").count()
 
