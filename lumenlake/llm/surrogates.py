@@ -31,7 +31,7 @@ TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? "
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
+    r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+[0-9])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
     r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     r"(?<!\d)(?:\d{4}[ -]?){3}\d{1,7}(?!\d)",
