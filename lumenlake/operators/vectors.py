@@ -1,36 +1,32 @@
 """The vector store: validation, exact and approximate nearest-neighbour search.
 
-Exact search is a blocked nested loop.  Stored vectors are hashed into
-blocks of bounded size and question vectors into blocks of bounded size; each
-(vector block, question block) cell is one ``cogroup`` task that computes
-distances with one matrix product and keeps only each question's k best.  A
-final per-question window merges the cells.  No cell holds more than one
-block of each side, nothing passes through the Spark driver, and the rows
-shuffled after scoring are k per question per vector block.
-
-Approximate search screens with int8 codes of the vectors in single
-precision, then ranks a few candidates per question by exact distance.  On
-weakly clustered embeddings an inverted file needs most cells probed to keep
-recall, while quantized screening keeps nearly all of it at a quarter of the
-shuffled bytes.
+The store is the large side and stays where it lies.  Questions are packed into
+blocks of bounded size, and each block is sent to the tasks that scan the store.
+A task compares its vectors with the block by one matrix product at a time and
+keeps each question's k best, so that only those are shuffled.
+
+Approximate search screens in single precision, which halves the work of the
+product, and measures the survivors exactly.
 """
 
 from __future__ import annotations
 
-import math
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from lumenlake.session import spread
+
 DIM = 384
 UNIT_TOLERANCE = 1e-3
 #: Distances are compared after rounding to six places, so this far apart they may still be equal.
 TIE_WIDTH = 2e-6
-VECTOR_BLOCK_ROWS = 50_000
+VECTORS_AT_ONCE = 20_000
+QUESTIONS_AT_ONCE = 256
 QUESTION_BLOCK_ROWS = 20_000
 TOPK_SCHEMA = "query_id long, vec_id long, distance double"
 
@@ -45,47 +41,90 @@ def norm(col: str = "embedding"):
     return F.sqrt(F.aggregate(F.col(col), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
-def _blocks(count: int, per_block: int) -> int:
-    return max(1, math.ceil(count / per_block))
-
-
-def _cell_topk(k: int, sub_batch: int = 256):
-    def run(vecs: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
-        out = {"query_id": [], "vec_id": [], "distance": []}
-        if not vecs.empty and not qs.empty:
-            v = np.stack(vecs["embedding"].to_numpy()).astype(np.float64)
-            vv = (v * v).sum(1)
-            vid = vecs["vec_id"].to_numpy(dtype=np.int64)
-            qid_all = qs["query_id"].to_numpy(dtype=np.int64)
-            q_all = np.stack(qs["embedding"].to_numpy()).astype(np.float64)
-            m = min(v.shape[0], k)
-            for start in range(0, q_all.shape[0], sub_batch):
-                q = q_all[start:start + sub_batch]
-                # Squared distances by expansion pick the candidates: all that
-                # may equal the k-th after rounding.  Exact distances decide.
-                d = (q * q).sum(1)[:, None] + vv[None, :] - 2.0 * (q @ v.T)
-                kth = np.partition(d, m - 1, axis=1)[:, m - 1]
-                for i, limit in enumerate(kth + TIE_WIDTH):
-                    near = np.nonzero(d[i] <= limit)[0]
-                    exact = np.concatenate([((q[i] - v[near[j:j + 4096]]) ** 2).sum(1) for j in range(0, len(near), 4096)])
-                    order = np.lexsort((vid[near], np.round(exact, 6)))[:k]
-                    out["query_id"].append(np.repeat(qid_all[start + i], len(order)))
-                    out["vec_id"].append(vid[near[order]])
-                    out["distance"].append(exact[order])
-        if not out["query_id"]:
-            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "vec_id": pd.Series([], dtype="int64"),
-                                 "distance": pd.Series([], dtype="float64")})
-        return pd.DataFrame({c: np.concatenate(parts) for c, parts in out.items()})
-    return run
-
-
-def _merge_topk(cands: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("query_id").orderBy(F.round("distance", 6), "vec_id")
-    return (
-        cands.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "distance")
-    )
+def _packed(rows: DataFrame) -> DataFrame:
+    """Rows (id, embedding) as a few rows of packed ids and packed single-precision vectors."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, vectors = batch.column(0).to_numpy(zero_copy_only=False), _matrix(batch.column(1))
+            yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([vectors.astype(np.float32).tobytes()])], ["ids", "vectors"])
+
+    return rows.mapInArrow(pack, "ids binary, vectors binary")
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, DIM)
+
+
+def question_blocks(questions: DataFrame, block_rows: int = QUESTION_BLOCK_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ids, vectors) of all usable questions in blocks of about ``block_rows``."""
+    ids, vectors, rows = [], [], 0
+    for row in _packed(questions.where(usable()).select(F.col("query_id").cast("long"), "embedding")).toLocalIterator():
+        ids.append(np.frombuffer(row.ids, np.int64))
+        vectors.append(np.frombuffer(row.vectors, np.float32).reshape(-1, DIM))
+        rows += len(ids[-1])
+        if rows >= block_rows:
+            yield np.concatenate(ids), np.concatenate(vectors)
+            ids, vectors, rows = [], [], 0
+    if rows:
+        yield np.concatenate(ids), np.concatenate(vectors)
+
+
+def _best(found: np.ndarray, k: int) -> np.ndarray:
+    """The k first rows of each question by rounded distance, then vector id."""
+    found = found[np.lexsort((found["vec_id"], np.round(found["distance"], 6), found["question"]))]
+    starts = np.searchsorted(found["question"], found["question"], "left")
+    return found[np.arange(len(found)) - starts < k]
+
+
+def _near(questions: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, precision: type) -> Iterator[np.ndarray]:
+    """Each question's k nearest of some vectors, for a few questions at a time."""
+    screened = vectors.astype(precision)
+    squares, m = (screened * screened).sum(1), min(len(vectors), k)
+    for start in range(0, len(questions), QUESTIONS_AT_ONCE):
+        q = questions[start:start + QUESTIONS_AT_ONCE]
+        own = q.astype(precision)
+        # Squared distances by expansion pick all that may equal the k-th after
+        # rounding.  Exact distances decide.
+        rough = (own * own).sum(1)[:, None] + squares - 2 * (own @ screened.T)
+        limit = np.partition(rough, m - 1, axis=1)[:, m - 1:m] + TIE_WIDTH
+        row, at = np.nonzero(rough <= limit)
+        found = np.empty(len(row), [("question", np.int64), ("vec_id", np.int64), ("distance", np.float64)])
+        found["question"], found["vec_id"] = start + row, ids[at]
+        for i in range(0, len(row), 4096):
+            part = slice(i, i + 4096)
+            found["distance"][part] = ((q[row[part]].astype(np.float64) - vectors[at[part]]) ** 2).sum(1)
+        yield _best(found, k)
+
+
+def _search(questions: DataFrame, vectors: DataFrame, k: int, precision: type) -> DataFrame:
+    spark, store = vectors.sparkSession, spread(vectors.where(usable()).select(F.col("vec_id").cast("long"), "embedding"))
+    found = spark.createDataFrame([], TOPK_SCHEMA)
+    for block in question_blocks(questions):
+        shared = spark.sparkContext.broadcast(block)
+
+        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            query_ids, asked = shared.value
+            best, waiting, rows = [], [], 0
+
+            def compare() -> list[np.ndarray]:
+                ids = np.concatenate([b.column(0).to_numpy(zero_copy_only=False) for b in waiting])
+                new = _near(asked, ids, np.concatenate([_matrix(b.column(1)) for b in waiting]), k, precision)
+                return [_best(np.concatenate([*best, *new]), k)]
+
+            for batch in batches:
+                waiting.append(batch)
+                rows += len(batch)
+                if rows >= VECTORS_AT_ONCE:
+                    best, waiting, rows = compare(), [], 0
+            if rows:
+                best = compare()
+            for part in best:
+                yield pa.RecordBatch.from_arrays([pa.array(query_ids[part["question"]]), pa.array(part["vec_id"]), pa.array(part["distance"])], ["query_id", "vec_id", "distance"])
+
+        found = found.union(store.mapInArrow(scan, TOPK_SCHEMA))
+    order = Window.partitionBy("query_id").orderBy(F.round("distance", 6), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "distance")
 
 
 def exact_topk(questions: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
@@ -93,109 +132,15 @@ def exact_topk(questions: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
 
     Ties (equal after rounding to 6 places) go to the smaller ``vec_id``.
     """
-    qs = questions.where(usable()).select("query_id", "embedding")
-    vs = vectors.where(usable()).select("vec_id", "embedding")
-    vb = _blocks(vs.count(), VECTOR_BLOCK_ROWS)
-    qb = _blocks(qs.count(), QUESTION_BLOCK_ROWS)
-    v_cells = vs.withColumn("vb", F.pmod(F.xxhash64("vec_id"), F.lit(vb))).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    q_cells = qs.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(qb))).withColumn(
-        "vb", F.explode(F.sequence(F.lit(0), F.lit(vb - 1))))
-    cands = (
-        v_cells.groupBy("vb", "qb")
-        .cogroup(q_cells.groupBy("vb", "qb"))
-        .applyInPandas(_cell_topk(k), TOPK_SCHEMA)
-    )
-    return _merge_topk(cands, k)
-
+    return _search(questions, vectors, k, np.float64)
 
-SCREEN_SCHEMA = "query_id long, vec_id long"
-SCREEN_MARGIN = 16
 
-
-def quantize(vectors: DataFrame) -> DataFrame:
-    """int8 codes of usable vectors: ``vec_id``, ``code`` (384 bytes), ``scale``, ``sq_norm``.
-
-    Each vector is scaled by its largest absolute value to the range -127..127;
-    the exact squared norm is kept so only the dot product is approximated.
-    """
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            scale = np.abs(x).max(1)
-            scale[scale == 0] = 1.0
-            codes = np.rint(x / scale[:, None] * 127.0).astype(np.int8)
-            yield pd.DataFrame({
-                "vec_id": pdf["vec_id"].to_numpy(dtype=np.int64),
-                "code": [c.tobytes() for c in codes],
-                "scale": scale / 127.0,
-                "sq_norm": (x * x).sum(1),
-            })
-    usable_vs = vectors.where(usable()).select("vec_id", "embedding")
-    return usable_vs.mapInPandas(encode, "vec_id long, code binary, scale double, sq_norm double")
-
-
-def _cell_screen(keep: int, sub_batch: int = 256):
-    def run(codes: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
-        out_q, out_v = [], []
-        if not codes.empty and not qs.empty:
-            c = np.frombuffer(b"".join(codes["code"]), dtype=np.int8).reshape(len(codes), DIM).astype(np.float32)
-            c *= codes["scale"].to_numpy(dtype=np.float32)[:, None]
-            vv = codes["sq_norm"].to_numpy(dtype=np.float32)
-            vid = codes["vec_id"].to_numpy(dtype=np.int64)
-            q_all = np.stack(qs["embedding"].to_numpy()).astype(np.float32)
-            qid = qs["query_id"].to_numpy(dtype=np.int64)
-            m = min(len(vid), keep)
-            for start in range(0, len(q_all), sub_batch):
-                q = q_all[start:start + sub_batch]
-                d = vv[None, :] - 2.0 * (q @ c.T)
-                limit = np.partition(d, m - 1, axis=1)[:, m - 1:m] + TIE_WIDTH
-                row, near = np.nonzero(d <= limit)
-                out_q.append(qid[start + row])
-                out_v.append(vid[near])
-        if not out_q:
-            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "vec_id": pd.Series([], dtype="int64")})
-        return pd.DataFrame({"query_id": np.concatenate(out_q), "vec_id": np.concatenate(out_v)})
-    return run
-
-
-def exact_distance(a: str, b: str):
-    """Squared Euclidean distance of two array columns, in double precision, on the JVM."""
-    diffs = F.zip_with(F.col(a), F.col(b), lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def approx_topk(questions: DataFrame, vectors: DataFrame, k: int = 5, margin: int = SCREEN_MARGIN) -> DataFrame:
+def approx_topk(questions: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """Approximate k nearest vectors per question, reported with exact distances.
 
-    Screening compares questions with int8 codes in single precision, so a
-    quarter of the vector bytes is shuffled and the products run at twice the
-    speed; each block keeps ``k + margin`` candidates per question, which are
-    then ranked by exact double-precision distance.  A true neighbour is lost
-    only when quantization error moves it behind ``k + margin`` others.
+    A true neighbour is lost only where single precision ranks it behind k others.
     """
-    qs = questions.where(usable()).select("query_id", "embedding")
-    codes = quantize(vectors)
-    vb = _blocks(codes.count(), VECTOR_BLOCK_ROWS * 4)
-    qb = _blocks(qs.count(), QUESTION_BLOCK_ROWS)
-    v_cells = codes.withColumn("vb", F.pmod(F.xxhash64("vec_id"), F.lit(vb))).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    q_cells = qs.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(qb))).withColumn(
-        "vb", F.explode(F.sequence(F.lit(0), F.lit(vb - 1))))
-    cands = (
-        v_cells.groupBy("vb", "qb")
-        .cogroup(q_cells.groupBy("vb", "qb"))
-        .applyInPandas(_cell_screen(k + margin), SCREEN_SCHEMA)
-    )
-    vecs = vectors.where(usable()).select("vec_id", F.col("embedding").alias("v"))
-    scored = (
-        cands.join(qs.select("query_id", F.col("embedding").alias("q")), "query_id")
-        .join(vecs, "vec_id")
-        .select("query_id", "vec_id", exact_distance("q", "v").alias("distance"))
-    )
-    return _merge_topk(scored, k)
+    return _search(questions, vectors, k, np.float32)
 
 
 def vector_problems(vectors: DataFrame, chunk_keys: DataFrame) -> DataFrame:
