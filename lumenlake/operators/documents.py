@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumenlake.functions.pdf import DamagedPdf, page_texts
 from lumenlake.functions.textsplit import CHUNK_OVERLAP, CHUNK_SIZE, split_text
 from lumenlake.session import spread
 
@@ -28,6 +29,24 @@ def document_pages(files: DataFrame) -> DataFrame:
     )
 
 
+def read_pdf_files(files: DataFrame) -> DataFrame:
+    """Page texts of each PDF file: file_id, source, pages and problem.
+
+    ``pages`` is null, and ``problem`` says why, for missing, damaged and other files.
+    """
+    @F.pandas_udf("pages array<string>, problem string")
+    def read(contents: pd.Series) -> pd.DataFrame:
+        rows = []
+        for content in contents:
+            try:
+                rows.append((page_texts(content or b""), None))
+            except DamagedPdf as error:
+                rows.append((None, str(error)))
+        return pd.DataFrame(rows, columns=["pages", "problem"])
+
+    return spread(files.select("file_id", "source", "content")).select("file_id", "source", read("content").alias("r")).select("file_id", "source", "r.pages", "r.problem")
+
+
 def unreadable_files(files: DataFrame) -> DataFrame:
     """Files whose content could not be extracted (null), for quarantine."""
     return files.where(F.col("content").isNull()).select("file_id", "source", "modified_at")

@@ -108,6 +108,7 @@ def publish_messages(records: DataFrame) -> DataFrame:
     bronze = bronze_records(records)
     return bronze.select(
         "record_id",
+        "received_at",
         F.col("meter_id").alias("key"),
         message_value(F.col("meter_id"), F.col("building"), F.col("consumption_kwh"), F.col("timestamp")).alias("value"),
     )

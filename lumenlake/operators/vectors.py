@@ -15,7 +15,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -36,6 +36,11 @@ def usable(col: str = "embedding"):
     return F.col(col).isNotNull() & (F.size(col) == DIM)
 
 
+def sound() -> Column:
+    """Usable vectors of unit length without missing values."""
+    return usable() & F.coalesce(F.abs(norm() - 1.0) <= UNIT_TOLERANCE, F.lit(False)) & ~F.isnan(norm())
+
+
 def norm(col: str = "embedding"):
     """Euclidean norm in double precision."""
     return F.sqrt(F.aggregate(F.col(col), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))

@@ -26,19 +26,18 @@ def replay_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MSG.replay_messages(_topic(spark, tables_dir))
 
 
-def consume_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consumer job: accepted readings of the whole topic; rejects are dead-lettered.
+def consume(topic: DataFrame, path: str) -> DataFrame:
+    """Store the accepted readings and the dead letters of a topic; return the readings.
 
     Accepted readings and dead letters come from one decoded pass, written as
     one table split by outcome; the consumed count is logged.
     """
-    topic = _topic(spark, tables_dir)
     v = MSG.with_message_errors(topic)
     ok = F.col("accepted")
     consumed = Observation("consumed")
     out = v.select(
         F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-        "partition", "offset",
+        "partition", "offset", "msg_time",
         F.when(ok, F.col("meter_id")).alias("meter_id"),
         F.when(ok, F.col("building")).alias("building"),
         F.when(ok, F.col("kwh")).alias("consumption_kwh"),
@@ -47,10 +46,15 @@ def consume_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(~ok, F.array_join("errors", ", ")).alias("error"),
         F.when(~ok, F.current_timestamp()).alias("failed_at"),
     ).observe(consumed, F.count(F.lit(1)).alias("messages"))
-    path = new_run_dir(spark, "consumed")
     out.write.partitionBy("outcome").parquet(path)
     log.info("consumed %d messages", consumed.get["messages"])
-    return spark.read.schema(out.schema).parquet(path).where("outcome = 'accepted'").select(
+    return topic.sparkSession.read.schema(out.schema).parquet(path).where("outcome = 'accepted'").select(
+        "partition", "offset", "msg_time", "meter_id", "building", "consumption_kwh", "timestamp")
+
+
+def consume_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumer job: accepted readings of the whole topic; rejects are dead-lettered."""
+    return consume(_topic(spark, tables_dir), new_run_dir(spark, "consumed")).select(
         "partition", "offset", "meter_id", "building", "consumption_kwh", "timestamp")
 
 

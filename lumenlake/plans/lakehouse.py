@@ -236,6 +236,24 @@ def lakehouse_refresh(spark: SparkSession, tables_dir: str, fail_on_gate: bool =
     return result
 
 
+def silver_from_messages(accepted: DataFrame) -> DataFrame:
+    """One valid reading per meter and time: the message that came first."""
+    best = R.earliest_per_key(R.silver_filter(accepted), ["meter_id", "timestamp"], ["msg_time", "partition", "offset"],
+                              ["building", "consumption_kwh"])
+    return best.select(*R.READING_COLUMNS)
+
+
+def publish_gold(silver: DataFrame, gold: Table, cases_path: str) -> bool:
+    """Replace Gold if Silver passes the quality gate; otherwise log why and leave it as it was."""
+    try:
+        Q.evaluate_gate(silver, cases_path=cases_path)
+    except Q.QualityGateError as exc:
+        log.error("Gold not published: %s", exc)
+        return False
+    gold.overwrite(R.gold_rollup(silver))
+    return True
+
+
 def scheduled_lakehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, Bronze and Silver, gate and Gold over the topic, one status row per stage.
 
@@ -257,10 +275,7 @@ def scheduled_lakehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         accepted = spark.read.parquet(accepted_path)
         status.append(("ingest", "COMPLETE", accepted.count()))
     with stage("bronze_silver"):
-        kept = R.silver_filter(accepted)
-        best = R.earliest_per_key(kept, ["meter_id", "timestamp"], ["msg_time", "partition", "offset"],
-                                  ["building", "consumption_kwh"])
-        silver = Table(spark, f"{run}/silver").overwrite(best.select(*R.READING_COLUMNS))
+        silver = Table(spark, f"{run}/silver").overwrite(silver_from_messages(accepted))
         rows = silver.count()
         status.append(("bronze_silver", "COMPLETE", rows))
     passed = True

@@ -16,7 +16,8 @@ from lumenlake.operators.arrivals import lateness_by_gateway
 from lumenlake.operators.messages import with_message_errors
 from lumenlake.session import new_run_dir, read_table, use_utc
 from lumenlake.sources.records import RECORD_FIELDS, record_fields
-from lumenlake.sources.store import Table
+from lumenlake.sources.store import Table, with_appended
+from lumenlake.sources.topic import TOPIC_SCHEMA, append_messages
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,13 +58,18 @@ def dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write accepted records as keyed JSON messages to a topic log; return them."""
-    messages = R.publish_messages(_records(spark, tables_dir))
-    path = new_run_dir(spark, "topic")
-    messages.select(
-        "record_id", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
-    ).write.parquet(path)
+def publish(records: DataFrame, topic: DataFrame, topic_dir: str) -> None:
+    """Append accepted records to the topic in order of arrival; ``topic`` is what it holds so far."""
+    append_messages(R.publish_messages(records), topic, topic_dir, ["received_at", "record_id"])
+
+
+def publish_messages(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Append accepted records as keyed JSON messages to a topic log; return the log.
+
+    ``topic_dir`` names the log; by default each run starts a new one.
+    """
+    path = topic_dir or new_run_dir(spark, "topic")
+    publish(_records(spark, tables_dir), with_appended(spark.createDataFrame([], TOPIC_SCHEMA), path), path)
     return spark.read.parquet(path).select(
         "record_id", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 

@@ -19,6 +19,7 @@ from lumenlake.operators import ranking as RK
 from lumenlake.operators import vectors as V
 from lumenlake.operators.embedding import embed_column
 from lumenlake.session import new_run_dir, read_table, use_utc
+from lumenlake.sources.store import with_appended
 
 log = logging.getLogger(__name__)
 DEFAULT_K = 5
@@ -109,25 +110,21 @@ def bm25_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.index_table(Corpus(spark, tables_dir).index)
 
 
-def append_vectors(spark: SparkSession, store_dir: str, chunks: DataFrame, model=None) -> DataFrame:
-    """Embed chunks and append them to the vector store folder; returns the new rows."""
-    new = chunks.select(
+def new_vectors(chunks: DataFrame, model=None) -> DataFrame:
+    """Rows of the vector store for chunks, embedded by ``model``."""
+    return chunks.select(
         F.xxhash64("source", "page", "chunk_no").alias("vec_id"),
         "source", "page", "chunk_no",
         F.lit("hashed-bow-384" if model is None else getattr(model, "__name__", "model")).alias("model"),
         embed_column(F.col("text"), model).alias("embedding"),
     )
-    new.write.mode("append").parquet(store_dir)
-    return new
 
 
-def vector_store(spark: SparkSession, base: DataFrame, store_dir: str) -> DataFrame:
-    """The given vectors plus those appended to ``store_dir`` so far."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store_dir)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return base
-    appended = spark.read.parquet(store_dir)
-    return base.unionByName(appended.select(*base.columns))
+def append_vectors(spark: SparkSession, store_dir: str, chunks: DataFrame, model=None) -> DataFrame:
+    """Embed chunks and append them to the vector store folder; returns the new rows."""
+    new = new_vectors(chunks, model)
+    new.write.mode("append").parquet(store_dir)
+    return new
 
 
 def vector_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -138,7 +135,7 @@ def vector_table(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     """
     c = Corpus(spark, tables_dir)
     store_dir = store_dir or f"{c.run}/vector_store"
-    store = vector_store(spark, c.vectors, store_dir)
+    store = with_appended(c.vectors, store_dir)
     listed = c._materialize(V.missing_vectors(c.chunks, store).select(*CHUNK_OUT), "missing")
     append_vectors(spark, store_dir, listed)
     return listed
@@ -155,13 +152,58 @@ def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     chunks = c.chunks
     c.index  # writes postings, term statistics and corpus statistics
     store_dir = f"{c.run}/vector_store"
-    missing = V.missing_vectors(chunks, vector_store(spark, c.vectors, store_dir))
+    missing = V.missing_vectors(chunks, with_appended(c.vectors, store_dir))
     append_vectors(spark, store_dir, c._materialize(missing, "missing"))
     counts = chunks.agg(F.count_distinct("file_id", "page").alias("pages"), F.count(F.lit(1)).alias("chunks")).first()
     log.info("indexed %s pages into %s chunks", counts["pages"], counts["chunks"])
     return chunks.select(*CHUNK_OUT)
 
 
+def refresh_vectors(chunks: DataFrame, store: DataFrame, path: str, model=None) -> DataFrame:
+    """Store exactly one vector for each chunk at ``path``: a good one of ``store``, else a new one.
+
+    Copies, unusable vectors and those of chunks that no longer exist are left
+    behind.  Returns the new store with the column ``reused``.
+    """
+    key = ["source", "page", "chunk_no"]
+    first = store.where(V.sound()).groupBy(*key).agg(F.min("vec_id").alias("vec_id"))
+    chosen = chunks.select(*key).join(first, key).select("vec_id")
+    reused = store.join(chosen, "vec_id", "left_semi").withColumn("reused", F.lit(True))
+    made = new_vectors(chunks.join(first, key, "left_anti"), model).withColumn("reused", F.lit(False))
+    reused.select(*made.columns).unionByName(made).write.parquet(path)
+    return chunks.sparkSession.read.parquet(path)
+
+
+def vector_store_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One good vector per current chunk; vec_id is null where the chunk was embedded anew."""
+    c = Corpus(spark, tables_dir)
+    store = refresh_vectors(c.chunks, c.vectors, f"{c.run}/refreshed_vectors")
+    return store.select("source", "page", "chunk_no", F.when(F.col("reused"), F.col("vec_id")).alias("vec_id"), "reused")
+
+
+def search_by_text(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, model=None) -> DataFrame:
+    """The k nearest chunks of each question text, both embedded by ``model``.
+
+    Chunk vectors are stored once, numbered in corpus order, which decides ties.
+    Blank questions have no rows.
+    """
+    c = Corpus(spark, tables_dir)
+    in_order = c.chunks.orderBy(*D.CORPUS_ORDER).withColumn("vec_id", F.monotonically_increasing_id())
+    chunks = c._materialize(in_order.withColumn("embedding", embed_column(F.col("text"), model)).drop("text"), "chunk_vectors")
+    asked = c.questions.where(~F.coalesce(F.col("question").rlike(r"^(?U)\s*$"), F.lit(True)))
+    questions = c._materialize(asked.select("query_id", embed_column(F.col("question"), model).alias("embedding")), "question_vectors")
+    nearest = V.exact_topk(questions, chunks, k)
+    return nearest.join(chunks.drop("embedding"), "vec_id").select("query_id", "rank", "source", "page", "chunk_no", "distance")
+
+
+def pdf_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of every page of the uploaded PDF files; unreadable files are written to a quarantine table."""
+    c = Corpus(spark, tables_dir)
+    read = c._materialize(D.read_pdf_files(c.table("pdf_files")), "pdf_texts")
+    read.where("pages is null").select("file_id", "source", "problem").write.parquet(f"{c.run}/quarantine")
+    return read.select("file_id", "source", F.posexplode("pages").alias("page", "text"))
+
+
 def vector_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Corpus(spark, tables_dir)
     return V.vector_problems(c.vectors, c.chunks)

@@ -1,11 +1,11 @@
-"""Stored tables on Parquet with a declared schema.
+"""Stored tables of files, Parquet by default, with a declared schema.
 
 A table is a folder of versions (``v00001``, ``v00002``, ...).  An overwrite
 writes a new version and readers take the newest complete one (with Spark's
 ``_SUCCESS`` marker), so a table can be replaced by a DataFrame computed
 from it and a failed write never exposes half a table.  Appends add files to
-the newest version.  Parquet itself accepts any schema, so names and types
-are checked here before every write; not-null is a data rule, checked by the
+the newest version.  Files accept any schema, so names and types are
+checked here before every write; not-null is a data rule, checked by the
 quality gate.
 """
 
@@ -22,6 +22,29 @@ READING_SCHEMA = T.StructType([
 ])
 
 
+GOLD_SCHEMA = T.StructType([
+    T.StructField("building", T.StringType()),
+    T.StructField("total_readings", T.LongType()),
+    T.StructField("average_consumption", T.DoubleType()),
+    T.StructField("total_consumption", T.DoubleType()),
+    T.StructField("max_consumption", T.DoubleType()),
+    T.StructField("min_consumption", T.DoubleType()),
+])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def with_appended(base: DataFrame, folder: str) -> DataFrame:
+    """``base`` and the rows appended to ``folder`` so far, with the columns of ``base``."""
+    if not path_exists(base.sparkSession, folder):
+        return base
+    return base.unionByName(base.sparkSession.read.parquet(folder).select(*base.columns))
+
+
 class SchemaMismatchError(ValueError):
     """A write whose columns do not match the declared schema."""
 
@@ -40,12 +63,15 @@ def check_schema(df: DataFrame, schema: T.StructType) -> None:
 
 
 class Table:
-    """A versioned Parquet table at ``path`` with a declared schema."""
+    """A versioned table at ``path`` with a declared schema, stored in any file format of Spark."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = READING_SCHEMA):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = READING_SCHEMA,
+                 fmt: str = "parquet", options: dict[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.fmt = fmt
+        self.options = options or {}
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -75,6 +101,10 @@ class Table:
     def _version_path(self, n: int) -> str:
         return f"{self.path}/v{n:05d}"
 
+    def _write(self, df: DataFrame, mode: str, version: int) -> None:
+        rows = df.select(*self.schema.fieldNames())
+        rows.write.format(self.fmt).options(**self.options).mode(mode).save(self._version_path(version))
+
     def exists(self) -> bool:
         return bool(self.versions())
 
@@ -83,7 +113,7 @@ class Table:
         vs = self.versions()
         if not vs:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(vs[-1]))
+        return self.spark.read.format(self.fmt).options(**self.options).schema(self.schema).load(self._version_path(vs[-1]))
 
     def overwrite(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Replace the contents after a schema check; returns the new contents.
@@ -92,7 +122,7 @@ class Table:
         """
         check_schema(df, self.schema)
         n = version or self.next_version()
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._version_path(n))
+        self._write(df, "errorifexists", n)
         return self.read()
 
     def append(self, df: DataFrame) -> DataFrame:
@@ -101,5 +131,5 @@ class Table:
         vs = self.versions()
         if not vs:
             return self.overwrite(df)
-        df.select(*self.schema.fieldNames()).write.mode("append").parquet(self._version_path(vs[-1]))
+        self._write(df, "append", vs[-1])
         return self.read()

@@ -30,12 +30,33 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
+TOPIC_SCHEMA = "partition int, offset long, key binary, value binary, msg_time timestamp"
+PARTITIONS = 12
 # White space JSON allows around a value.
 JSON_SPACE = " \t\n\r"
 LIST_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
+def append_messages(messages: DataFrame, topic: DataFrame, folder: str, order: list[str]) -> None:
+    """Append keyed messages (key and value as text) to ``folder``, behind all of ``topic``.
+
+    Messages of one key share a partition, where offsets follow ``order``.  A
+    sort over all messages numbers them, which leaves gaps between offsets but
+    needs no task that holds a whole partition.  Other columns are stored too.
+    """
+    last = topic.agg(F.coalesce(F.max("offset"), F.lit(-1)).alias("offset"), F.max("msg_time").alias("time"))
+    behind = F.timestamp_micros(F.unix_micros(last.select("time").scalar()) + 1000)
+    numbered = messages.orderBy(*order).withColumn("number", F.monotonically_increasing_id())
+    numbered.select(
+        F.pmod(F.xxhash64("key"), F.lit(PARTITIONS)).cast("int").alias("partition"),
+        (last.select("offset").scalar() + 1 + F.col("number")).alias("offset"),
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.greatest(F.date_trunc("millisecond", F.current_timestamp()), behind).alias("msg_time"),
+        *[c for c in messages.columns if c not in ("key", "value")],
+    ).write.mode("append").parquet(folder)
+
+
 def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lumenlake.operators import lineage as L
 from lumenlake.operators import merge as M
@@ -24,16 +23,8 @@ from lumenlake.operators import vectors as V
 from lumenlake.plans.lakehouse import PROGRESS_SCHEMA, apply_batches
 from lumenlake.plans.sizing import small_enough
 from lumenlake.session import new_run_dir, read_table, use_utc, utc_times
-from lumenlake.sources.store import READING_SCHEMA, Table
-
-GOLD_SCHEMA = T.StructType([
-    T.StructField("building", T.StringType()),
-    T.StructField("total_readings", T.LongType()),
-    T.StructField("average_consumption", T.DoubleType()),
-    T.StructField("total_consumption", T.DoubleType()),
-    T.StructField("max_consumption", T.DoubleType()),
-    T.StructField("min_consumption", T.DoubleType()),
-])
+from lumenlake.sources.store import GOLD_SCHEMA, READING_SCHEMA, Table
+
 TOUCHED_BROADCAST_ROWS = 1_000_000
 
 

@@ -16,7 +16,8 @@ from lumenlake.functions.textsplit import split_text
 from lumenlake.operators import lexical as X
 from lumenlake.operators import ranking as RK
 from lumenlake.operators import vectors as V
-from lumenlake.plans.retrieval import Corpus
+from lumenlake.operators.embedding import hashed_bag_of_words
+from lumenlake.plans.retrieval import Corpus, refresh_vectors, search_by_text
 
 
 def test_split_fixtures():
@@ -149,3 +150,34 @@ def test_answer_layout(spark):
         "[Source 1 | page 0]\nfirst\n\n[Source 2 | page unknown]\nsecond\n\n"
         "Answer:\nThe answer is generated from the retrieved energy management documents.\n")
     assert out[2].sources == [] and "Question:\n\n\nRelevant information:\n\n\nAnswer:" in out[2].answer
+
+
+def test_refreshed_store_has_one_good_vector_a_chunk(spark, corpus, tmp_path):
+    store = refresh_vectors(corpus.chunks, corpus.vectors, str(tmp_path / "first"))
+    key = ["source", "page", "chunk_no"]
+    good = {}
+    for v in corpus.vectors.toPandas().itertuples():
+        if _usable(v.embedding) and abs(np.linalg.norm(np.asarray(v.embedding, dtype=np.float64)) - 1) <= 1e-3:
+            at = (v.source, v.page, v.chunk_no)
+            good[at] = min(good.get(at, v.vec_id), v.vec_id)
+    chunks = {tuple(r) for r in corpus.chunks.select(*key).collect()}
+    rows = store.select(*key, "vec_id", "reused").collect()
+    assert {r[:3] for r in rows} == chunks and len(rows) == len(chunks)
+    assert {r[:3]: r.vec_id for r in rows if r.reused} == {c: good[c] for c in chunks if c in good}
+    again = refresh_vectors(corpus.chunks, store.drop("reused"), str(tmp_path / "again"))
+    assert again.where("not reused").count() == 0 and again.count() == len(chunks)
+
+
+def test_text_search_matches_brute_force(spark, corpus, sf001):
+    chunks = corpus.chunks.toPandas().sort_values(["file_id", "page", "chunk_no"])
+    stored = hashed_bag_of_words(chunks.text).astype(np.float32).astype(np.float64)
+    keys = list(zip(chunks.source, chunks.page, chunks.chunk_no))
+    got = search_by_text(spark, sf001).toPandas().sort_values(["query_id", "rank"])
+    questions = corpus.questions.toPandas()
+    asked = questions[questions.question.map(lambda q: bool(q and q.strip()))]
+    assert set(got.query_id) == set(asked.query_id)
+    for q in asked.itertuples():
+        own = hashed_bag_of_words(pd.Series([q.question])).astype(np.float32).astype(np.float64)
+        distances = np.round(((stored - own) ** 2).sum(1), 6)
+        mine = got[got.query_id == q.query_id]
+        assert list(zip(mine.source, mine.page, mine.chunk_no)) == [keys[i] for i in np.argsort(distances, kind="stable")[:5]]
