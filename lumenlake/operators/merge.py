@@ -44,13 +44,36 @@ def merge(target: DataFrame, source: DataFrame, keys: list[str] | None = None,
     when ``check`` is on and a target key has two different source rows.
     """
     keys = keys or ["meter_id"]
-    values = [c for c in READING_COLUMNS if c not in keys]
     target = target.select(*READING_COLUMNS)
     source = source.select(*READING_COLUMNS).distinct()
     if broadcast is None:
         broadcast = small_enough(source, BROADCAST_BATCH_ROWS)
     if check and ambiguous_keys(target, source, keys, broadcast).limit(1).count() > 0:
         raise AmbiguousMergeError(f"two different source rows match one target row on {keys}")
+    return _upsert(target, source.withColumn("copies", F.lit(1)), keys, broadcast)
+
+
+def merge_batches(target: DataFrame, updates: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The result of merging all batches of ``updates`` in order, from one pass over ``target``.
+
+    A key ends with the values of its last batch.  If it is new, it has as many
+    rows as its first batch gave it.  No batch may be ambiguous; see
+    :func:`first_ambiguous_batch`.
+    """
+    keys = keys or ["meter_id"]
+    rows = updates.select("batch_id", *READING_COLUMNS).distinct()
+    sizes = rows.groupBy(*keys, "batch_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    spans = sizes.groupBy(*keys).agg(F.min(F.struct("batch_id", "n")).alias("first"), F.max("batch_id").alias("last"))
+    copies = F.when(F.col("first.batch_id") < F.col("last"), F.col("first.n")).otherwise(1).alias("copies")
+    final = rows.join(spans, keys).where(F.col("batch_id") == F.col("last")).select(*READING_COLUMNS, copies)
+    keyless = rows.where(" or ".join(f"{k} is null" for k in keys)).select(*READING_COLUMNS, F.lit(1).alias("copies"))
+    source = final.unionByName(keyless)
+    return _upsert(target.select(*READING_COLUMNS), source, keys, small_enough(source, BROADCAST_BATCH_ROWS))
+
+
+def _upsert(target: DataFrame, source: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
+    """Give matching rows the values of ``source``; insert its other rows, each ``copies`` times."""
+    values = [c for c in READING_COLUMNS if c not in keys]
     incoming = source.select(*keys, *[F.col(c).alias(f"src_{c}") for c in values]).withColumn(
         "src_hit", F.lit(True))
     updated = target.join(_side(incoming, broadcast), keys, "left").select(
@@ -58,7 +81,7 @@ def merge(target: DataFrame, source: DataFrame, keys: list[str] | None = None,
         *[F.when(F.col("src_hit"), F.col(f"src_{c}")).otherwise(F.col(c)).alias(c) for c in values],
     ).select(*READING_COLUMNS)
     matched = target.select(*keys).join(_side(source.select(*keys).distinct(), broadcast), keys, "inner").distinct()
-    inserts = source.join(matched, keys, "left_anti").select(*READING_COLUMNS)
+    inserts = source.join(matched, keys, "left_anti").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*READING_COLUMNS)
     return updated.unionByName(inserts)
 
 

@@ -153,14 +153,15 @@ def merge_upsert(spark: SparkSession, tables_dir: str, batch_id: int | None = No
 
 def apply_batches(spark: SparkSession, table: Table, updates: DataFrame, keys: list[str] | None = None,
                   progress: Table | None = None) -> DataFrame:
-    """Merge every batch in ascending batch_id, committing after each one.
-
-    Each merge reads the last committed version and writes a new one, so the
-    plan never grows across batches.  Ambiguity is checked for all batches in
-    one pass first: batches before the first refused one are committed, then
-    the merge fails.  With a ``progress`` table (``PROGRESS_SCHEMA``) each batch
-    is recorded with the table version that it will make, before the merge.  It
-    is done once that version is complete, so a restart neither repeats nor
+    """Merge every batch in ascending batch_id.
+
+    All batches are merged together, with the result of one merge after another,
+    so the table is rewritten once.  Ambiguity is checked first: batches before
+    the first refused one are committed, then the merge fails.
+
+    With a ``progress`` table (``PROGRESS_SCHEMA``) each batch is committed on its
+    own, and recorded with the table version that it will make, before the merge.
+    It is done once that version is complete, so a restart neither repeats nor
     skips a batch, wherever the earlier run stopped.
     """
     done = None
@@ -168,15 +169,16 @@ def apply_batches(spark: SparkSession, table: Table, updates: DataFrame, keys: l
         done = progress.read().where(F.col("version").isin(table.versions())).agg(F.max("batch_id")).first()[0]
     pending = updates if done is None else updates.where(F.col("batch_id") > done)
     refused = M.first_ambiguous_batch(table.read(), pending, keys)
-    ids = [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for b in ids:
-        if refused is not None and b >= refused:
-            raise M.AmbiguousMergeError(f"batch {b}: two different source rows match one target row")
-        merged = M.merge(table.read(), pending.where(F.col("batch_id") == b), keys, check=False)
-        version = table.next_version()
-        if progress is not None:
-            progress.append(spark.createDataFrame([(int(b), version)], progress.schema))
-        table.overwrite(merged, version)
+    ready = pending if refused is None else pending.where(F.col("batch_id") < refused)
+    if progress is None:
+        table.overwrite(M.merge_batches(table.read(), ready, keys))
+    else:
+        for (batch,) in ready.select("batch_id").distinct().orderBy("batch_id").collect():
+            version = table.next_version()
+            progress.append(spark.createDataFrame([(int(batch), version)], progress.schema))
+            table.overwrite(M.merge_batches(table.read(), ready.where(F.col("batch_id") == batch), keys), version)
+    if refused is not None:
+        raise M.AmbiguousMergeError(f"batch {refused}: two different source rows match one target row")
     return table.read()
 
 

@@ -12,21 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lumenlake.operators import lineage as L
-from lumenlake.operators import merge as M
 from lumenlake.operators import messages as MSG
 from lumenlake.operators import ranking as RK
 from lumenlake.operators import readings as R
 from lumenlake.operators import lexical as X
 from lumenlake.operators import vectors as V
 from lumenlake.plans.lakehouse import PROGRESS_SCHEMA, apply_batches
-from lumenlake.plans.sizing import small_enough
 from lumenlake.session import new_run_dir, read_table, use_utc, utc_times
 from lumenlake.sources.store import GOLD_SCHEMA, READING_SCHEMA, Table
 
-TOUCHED_BROADCAST_ROWS = 1_000_000
-
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -121,31 +118,40 @@ def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.read()
 
 
-def stream_gold_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-building totals kept current as readings stream in; late readings count.
+def keep_totals(spark: SparkSession, topic_path: str, gold: Table, work_dir: str) -> None:
+    """Drain the topic and keep per-building totals in ``gold`` current after each micro-batch.
 
-    Each micro-batch stores its accepted readings, then recomputes the totals
-    of only the buildings it touched from everything stored for them.
+    Accepted readings are stored by the day of the reading.  A micro-batch
+    recomputes only the days it touches, where copies of a reading meet
+    whatever building they name, and Gold adds up the days.  Running again with
+    the same ``work_dir`` goes on where the last run stopped.
     """
+    readings, by_day, kwh = f"{work_dir}/readings", f"{work_dir}/totals_by_day", F.col("consumption_kwh")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        kept = R.silver_filter(MSG.accepted_with_arrival(batch)).withColumn("day", F.to_date("timestamp"))
+        kept.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{readings}/epoch={epoch}")
+        stored = spark.read.schema(T.StructType([*kept.schema, T.StructField("epoch", T.LongType())])).parquet(readings)
+        # At most one row for each day of the calendar.
+        touched = F.broadcast(stored.where(F.col("epoch") == epoch).select("day").distinct())
+        best = R.earliest_per_key(stored.join(touched, "day", "left_semi"), ["day", "meter_id", "timestamp"],
+                                  ["msg_time", "partition", "offset"], ["building", "consumption_kwh"])
+        totals = best.groupBy("day", "building").agg(
+            F.count("*").alias("n"), F.sum(kwh).alias("total"), F.max(kwh).alias("most"), F.min(kwh).alias("least"))
+        totals.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(by_day)
+        gold.overwrite(spark.read.schema(totals.schema).parquet(by_day).groupBy("building").agg(
+            F.sum("n").alias("total_readings"), (F.sum("total") / F.sum("n")).alias("average_consumption"),
+            F.sum("total").alias("total_consumption"), F.max("most").alias("max_consumption"), F.min("least").alias("min_consumption")))
+
+    drain(read_stream(spark, topic_path), handle, f"{work_dir}/checkpoint")
+
+
+def stream_gold_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-building totals kept current as readings stream in; late readings count."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_gold")
-    readings_dir = f"{run}/readings"
     totals = Table(spark, f"{run}/gold", GOLD_SCHEMA)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        kept = R.silver_filter(MSG.accepted_with_arrival(batch))
-        kept.write.mode("overwrite").parquet(f"{readings_dir}/epoch={epoch}")
-        touched = spark.read.parquet(f"{readings_dir}/epoch={epoch}").select("building").distinct()
-        if small_enough(touched, TOUCHED_BROADCAST_ROWS):
-            touched = F.broadcast(touched)
-        stored = spark.read.parquet(readings_dir).join(touched, "building", "left_semi")
-        best = R.earliest_per_key(stored, ["meter_id", "timestamp"], ["msg_time", "partition", "offset"],
-                                  ["building", "consumption_kwh"])
-        fresh = R.gold_rollup(best)
-        old = totals.read().join(touched, "building", "left_anti")
-        totals.overwrite(old.unionByName(fresh.select(*GOLD_SCHEMA.fieldNames())))
-
-    drain(read_stream(spark, table_path(tables_dir, "meter_topic")), handle, f"{run}/checkpoint")
+    keep_totals(spark, table_path(tables_dir, "meter_topic"), totals, run)
     return totals.read()
 
 

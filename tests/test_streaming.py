@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
+import random
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from lumenlake import streaming
 from lumenlake.operators import messages as MSG
 from lumenlake.plans import lakehouse, retrieval, runs
 from lumenlake.session import read_table
+from lumenlake.sources.store import GOLD_SCHEMA, Table
+from lumenlake.sources.topic import TOPIC_SCHEMA
 
 
 def _rows(df, cols=None):
@@ -59,3 +64,30 @@ def test_stream_question_search_equals_hybrid(spark, sf001):
     want = retrieval.hybrid_search(spark, sf001)
     cols = ["query_id", "fused_rank", "source", "page", "chunk_no"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_totals_over_several_files(spark):
+    # Made-up messages: late ones, repeats, and copies that name another building.
+    rng, folder = random.Random(3), tempfile.mkdtemp(prefix="lumenlake-totals-")
+    start, gold = datetime(2026, 3, 1), Table(spark, f"{folder}/gold", GOLD_SCHEMA)
+    messages = []
+    for run in range(2):
+        for _ in range(3):
+            rows = []
+            for _ in range(40):
+                day, meter, building, kwh = rng.randrange(4), f"M{rng.randrange(5)}", f"B{rng.randrange(3)}", float(rng.randrange(1, 50))
+                value = json.dumps({"meter_id": meter, "building": building, "consumption_kwh": kwh, "timestamp": f"2026-03-0{day + 1}T0{rng.randrange(3)}:00:00"})
+                rows.append((0, len(messages) + len(rows), meter.encode(), value.encode(), start + timedelta(minutes=rng.randrange(9999))))
+            spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+            messages += rows
+        streaming.keep_totals(spark, f"{folder}/topic", gold, f"{folder}/work")
+        first = {}
+        for _, offset, _, value, time in messages:
+            reading = json.loads(value)
+            key = reading["meter_id"], reading["timestamp"]
+            first[key] = min(first.get(key, (time, offset, reading)), (time, offset, reading), key=lambda m: m[:2])
+        by_building = {}
+        for *_, reading in first.values():
+            by_building.setdefault(reading["building"], []).append(reading["consumption_kwh"])
+        want = sorted((b, len(v), sum(v) / len(v), sum(v), max(v), min(v)) for b, v in by_building.items())
+        assert sorted(map(tuple, gold.read().collect())) == want

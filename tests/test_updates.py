@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
 from lumenlake import streaming
+from lumenlake.operators.merge import merge, merge_batches
 from lumenlake.plans.lakehouse import PROGRESS_SCHEMA, apply_batches
 from lumenlake.sources.store import READING_SCHEMA, Table
 
@@ -73,3 +76,18 @@ def test_restart_after_a_crash(spark, work, monkeypatch, stop_after_write):
     monkeypatch.undo()
     apply_batches(spark, silver, updates, progress=progress)
     assert _rows(silver.read()) == merged_by_hand(SILVER, UPDATES)
+
+
+@pytest.mark.parametrize("keys", [["meter_id"], ["meter_id", "timestamp"]])
+def test_one_pass_equals_one_merge_after_another(spark, keys):
+    rng = random.Random(4)
+    rows = {(b, f"M{rng.randrange(14)}", T0 + timedelta(hours=rng.randrange(3))): (f"B{rng.randrange(9)}", float(i)) for i, b in enumerate(rng.choices(range(5), k=60))}
+    updates = [(b, m, *rows[b, m, t], t) for b, m, t in rows]
+    if keys == ["meter_id"]:  # one row a meter and batch, so that no merge is ambiguous
+        updates = list({u[:2]: u for u in updates}.values())
+    updates += [(0, "N9", "A", 1.0, T0), (0, "N9", "B", 2.0, T0), (3, "N9", "C", 3.0, T0), (1, None, "D", 4.0, T0), (2, None, "D", 4.0, T0)]
+    source, merged = spark.createDataFrame(updates, UPDATE_SCHEMA), spark.createDataFrame(SILVER, READING_SCHEMA)
+    at_once = merge_batches(merged, source, keys)
+    for batch in range(5):
+        merged = spark.createDataFrame(merge(merged, source.where(f"batch_id = {batch}"), keys).collect(), READING_SCHEMA)
+    assert Counter(map(tuple, at_once.collect())) == Counter(map(tuple, merged.collect()))
