@@ -14,11 +14,13 @@ shuffled and one passage shared by millions of them is no hot key.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +131,11 @@ def benchmark_indexes(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> I
         yield BenchmarkIndex(block)
 
 
+def _shared(spark: SparkSession, index: BenchmarkIndex) -> Broadcast:
+    """The index for all tasks, with its class, which executors need not have installed."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(index))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Documents and the benchmark items of which they hold a passage.
 
@@ -140,12 +147,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_words: int =
     spark = docs.sparkSession
     found = spark.createDataFrame([], SCHEMA)
     for index in benchmark_indexes(benchmark, block_words):
-        shared = spark.sparkContext.broadcast(index)
+        shared = _shared(spark, index)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index = pickle.loads(shared.value)
             for part, texts in text_slices(batches):
                 keys = part.column("doc_id").to_pylist()
-                rows = [(keys[i], shared.value.item_ids[j], first, equal) for i, j, first, equal in shared.value.overlaps(texts)]
+                rows = [(keys[i], index.item_ids[j], first, equal) for i, j, first, equal in index.overlaps(texts)]
                 if rows:
                     types = pa.int64(), pa.int64(), pa.int64(), pa.int32()
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "item_id", "first_word", "equal_words"])
@@ -158,11 +166,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_words: int =
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` without the rows that hold a passage of ``benchmark``; all columns stay."""
     for index in benchmark_indexes(benchmark, block_words):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        shared = _shared(docs.sparkSession, index)
 
         def judge(shared=shared) -> Callable[[list[str]], list[bool]]:
+            index = pickle.loads(shared.value)
+
             def clean(texts: list[str]) -> list[bool]:
-                tainted = {i for i, *_ in shared.value.overlaps(texts)}
+                tainted = {i for i, *_ in index.overlaps(texts)}
                 return [i not in tainted for i in range(len(texts))]
 
             return clean
