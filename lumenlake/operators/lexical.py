@@ -1,15 +1,16 @@
 """BM25 over the chunk table: index tables, scoring and top-k.
 
 The index is three tables: postings (chunk, term, tf, chunk length), term
-statistics (df, idf) and one row of corpus statistics.  Scoring joins a
-table of question terms to the postings; the question side is small and is
-broadcast after a size check, so the postings stream past it and are never
-shuffled.  Top-k uses ``row_number`` over a per-question window, which Spark
-plans as a group limit before the sort.
+statistics (df, idf) and one row of corpus statistics.  Scoring sends the terms
+of all questions to the postings.  Those that match are brought together by
+chunk, so that scores are summed and cut to each question's best k where they
+lie: between tasks go matching postings and k rows per question and task, never
+a row for every pair of question and chunk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,28 +40,26 @@ class LexicalIndex:
     stats: DataFrame  # one row: chunks, avg_len, floor
 
 
-def build_index(chunks: DataFrame) -> LexicalIndex:
+def build_index(chunks: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> LexicalIndex:
     """Postings, term statistics and corpus statistics for all chunks.
 
-    Empty chunks count toward the number of chunks.  A negative raw IDF is
-    replaced by a quarter of the mean raw IDF over the vocabulary.  Corpus
-    figures enter as scalar subqueries, so no join is needed to attach them.
+    ``stored`` writes a table under a name and reads it back: texts are split
+    into terms once, and statistics come from the stored postings.  Empty chunks
+    count toward the number of chunks.  A negative raw IDF is replaced by a
+    quarter of the mean raw IDF over the vocabulary.
     """
-    tokenized = chunks.select(*CHUNK_COLUMNS, tokens(F.col("text")).alias("toks"))
-    postings = (
-        tokenized.select(*CHUNK_COLUMNS, F.size("toks").alias("len"), F.explode("toks").alias("term"))
-        .groupBy(*CHUNK_COLUMNS, "len", "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    corpus = tokenized.agg(F.count(F.lit(1)).alias("chunks"), F.avg(F.size("toks")).alias("avg_len"))
-    n = corpus.select(F.col("chunks").cast("double")).scalar()
-    raw = F.log(n - F.col("df") + F.lit(0.5)) - F.log(F.col("df") + F.lit(0.5))
-    with_raw = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")).select("term", "df", raw.alias("raw"))
-    floor = with_raw.select((F.lit(0.25) * F.avg("raw")).alias("floor")).scalar()
-    terms = with_raw.select(
-        "term", "df", "raw", F.when(F.col("raw") < 0, floor).otherwise(F.col("raw")).alias("idf"))
-    stats = corpus.select("chunks", "avg_len", floor.alias("floor"))
-    return LexicalIndex(postings=postings, terms=terms, stats=stats)
+    split = chunks.select(*CHUNK_COLUMNS, tokens(F.col("text")).alias("toks"))
+    terms = split.select(*CHUNK_COLUMNS, "toks", F.size("toks").alias("len"), F.explode(F.array_distinct("toks")).alias("term"))
+    tf = F.col("len") - F.size(F.array_remove("toks", F.col("term")))
+    postings = stored(terms.select(*CHUNK_COLUMNS, "len", "term", tf.cast("long").alias("tf")), "postings")
+    found = stored(postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "term_counts")
+    corpus = chunks.agg(F.count(F.lit(1)).alias("chunks"))
+    raw = F.log(corpus.scalar() - F.col("df") + F.lit(0.5)) - F.log(F.col("df") + F.lit(0.5))
+    length = postings.agg(F.sum("tf")).scalar()
+    floor = found.select(F.lit(0.25) * F.avg(raw)).scalar()
+    stats = stored(corpus.select("chunks", (length / F.col("chunks")).alias("avg_len"), floor.alias("floor")), "corpus_stats")
+    idf = F.when(F.col("raw") < 0, stats.select("floor").scalar()).otherwise(F.col("raw"))
+    return LexicalIndex(postings, stored(found.select("term", "df", raw.alias("raw")).withColumn("idf", idf), "terms"), stats)
 
 
 def index_table(index: LexicalIndex) -> DataFrame:
@@ -84,32 +83,41 @@ def question_terms(questions: DataFrame) -> DataFrame:
 def bm25_scores(questions: DataFrame, index: LexicalIndex) -> DataFrame:
     """(query_id, chunk columns, score) for every chunk sharing a token with a question."""
     qterms = question_terms(questions).join(index.terms.select("term", "idf"), "term", "inner")
+    postings = index.postings
     if small_enough(qterms, QUERY_TERMS_BROADCAST_ROWS):
+        asked = F.broadcast(qterms.select("term").distinct())
+        postings = postings.join(asked, "term", "left_semi").repartition(*CHUNK_COLUMNS)
         qterms = F.broadcast(qterms)
     avg_len = index.stats.select("avg_len").scalar()
     tf = F.col("tf").cast("double")
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("len") / avg_len)
     contribution = F.col("qtf") * F.col("idf") * tf * F.lit(K1 + 1) / (tf + norm)
     return (
-        index.postings.join(qterms, "term", "inner")
+        postings.join(qterms, "term", "inner")
         .groupBy("query_id", *CHUNK_COLUMNS)
         .agg(F.sum(contribution).alias("score"))
     )
 
 
-def _zero_fill_prefix(chunks: DataFrame, index: LexicalIndex, scores: DataFrame, k: int) -> list[tuple]:
-    """The first chunks in corpus order that could enter a top-k at score 0.
+def _first_unmatched(questions: DataFrame, chunks: DataFrame, index: LexicalIndex, scores: DataFrame, k: int) -> DataFrame:
+    """(query_id, chunk columns) of chunks without a term of the question that could enter its top-k at score 0.
 
-    With no negative IDF no score is negative, so the first k chunks suffice.
-    Otherwise the prefix grows by the most negative-scored matches of any one
-    question, which keeps the result exact.
+    With no negative IDF no score is negative, so they lie among the first k
+    chunks in corpus order.  Otherwise a question's list is longer by the number
+    of its matches below 0, which keeps the result exact.
     """
-    extra = 0
-    if index.terms.where(F.col("idf") < 0).limit(1).count() > 0:
-        negatives = scores.where(F.round("score", 6) < 0).groupBy("query_id").count()
-        extra = negatives.agg(F.max("count")).first()[0] or 0
-    rows = chunks.select(*CHUNK_COLUMNS).orderBy(*CORPUS_ORDER).limit(k + extra).collect()
-    return [tuple(r) for r in rows]
+    most, wanted = k, questions.select("query_id", F.lit(k).alias("n"))
+    if not index.terms.where(F.col("idf") < 0).isEmpty():
+        below = scores.where(F.round("score", 6) < 0).groupBy("query_id").count()
+        most += below.agg(F.max("count")).first()[0] or 0
+        wanted = questions.join(below, "query_id", "left").select("query_id", (k + F.coalesce("count", F.lit(0))).alias("n"))
+    first = chunks.select(*CHUNK_COLUMNS).orderBy(*CORPUS_ORDER).limit(most).withColumn("place", F.monotonically_increasing_id())
+    if most <= QUERY_TERMS_BROADCAST_ROWS:
+        first = F.broadcast(first)
+    places = wanted.select("query_id", F.explode(F.sequence(F.lit(0), F.col("n").cast("long") - 1)).alias("place"))
+    matched = index.postings.join(first, CHUNK_COLUMNS, "left_semi").join(question_terms(questions), "term")
+    keys = ["query_id", *CHUNK_COLUMNS]
+    return places.join(first, "place").select(*keys).join(matched.select(*keys).distinct(), keys, "left_anti")
 
 
 def _rank(df: DataFrame, k: int) -> DataFrame:
@@ -125,18 +133,8 @@ def bm25_topk(questions: DataFrame, chunks: DataFrame, index: LexicalIndex, k: i
     k best matches per question and a bounded prefix of unmatched chunks are
     ranked; every other chunk scores 0 and comes later in corpus order.
     """
-    keys = ["query_id", *CHUNK_COLUMNS]
     scores = bm25_scores(questions, index)
-    prefix = _zero_fill_prefix(chunks, index, scores, k)
-    filler = F.array(*[
-        F.struct(F.lit(f).cast("long").alias("file_id"), F.lit(s).alias("source"),
-                 F.lit(p).cast("int").alias("page"), F.lit(c).cast("int").alias("chunk_no"))
-        for f, s, p, c in prefix
-    ]) if prefix else F.array().cast("array<struct<file_id:long,source:string,page:int,chunk_no:int>>")
-    zeros = questions.select("query_id", F.inline(filler))
-    small = small_enough(zeros, QUERY_TERMS_BROADCAST_ROWS)
-    matched_zeros = scores.join(F.broadcast(zeros) if small else zeros, keys, "inner").select(*keys)
-    unmatched = zeros.join(matched_zeros, keys, "left_anti").withColumn("score", F.lit(0.0))
-    best = _rank(scores, k).select(*keys, "score")
+    unmatched = _first_unmatched(questions, chunks, index, scores, k).withColumn("score", F.lit(0.0))
+    best = _rank(scores, k).select(*unmatched.columns)
     return _rank(best.unionByName(unmatched), k).select(
         "query_id", "rank", "file_id", "source", "page", "chunk_no", "score")

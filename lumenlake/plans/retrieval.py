@@ -62,11 +62,7 @@ class Corpus:
 
     @cached_property
     def index(self) -> X.LexicalIndex:
-        built = X.build_index(self.chunks)
-        postings = self._materialize(built.postings, "postings")
-        terms = self._materialize(built.terms, "terms")
-        stats = self._materialize(built.stats, "corpus_stats")
-        return X.LexicalIndex(postings=postings, terms=terms, stats=stats)
+        return X.build_index(self.chunks, self._materialize)
 
     def dense(self, k: int) -> DataFrame:
         return V.exact_topk(self.questions, self.vectors, k)

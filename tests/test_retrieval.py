@@ -100,6 +100,25 @@ def test_bm25_topk_matches_brute_force(corpus):
         assert list(zip(mine.source, mine.page, mine.chunk_no)) == want, q.question
 
 
+def test_bm25_topk_where_most_terms_are_common(spark, tmp_path):
+    """With such a vocabulary matches score below zero and rank behind chunks without a match."""
+    texts = ["a b c d", "a b c", "a b d", "a c", "b c a a", "", "d"]
+    chunks = spark.createDataFrame([(i, f"f{i}", 0, 0, t) for i, t in enumerate(texts)], "file_id long, source string, page int, chunk_no int, text string")
+    questions = spark.createDataFrame([(1, "a"), (2, "a b"), (3, "d a"), (4, None), (5, "z")], "query_id long, question string")
+
+    def stored(df, name):
+        df.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    index = X.build_index(chunks, stored)
+    assert index.terms.where("idf < 0").count() > 0
+    got = X.bm25_topk(questions, chunks, index, 4).toPandas()
+    for q in questions.collect():
+        scores = _bm25_brute_force(chunks.toPandas(), q.question)
+        want = sorted(range(len(texts)), key=lambda i: (-round(scores[i], 6), i))[:4]
+        assert list(got[got.query_id == q.query_id].sort_values("rank").file_id) == want
+
+
 def _usable(e):
     return e is not None and len(e) == 384
 
