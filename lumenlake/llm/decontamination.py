@@ -5,7 +5,8 @@ them is ignored.  Seeds of benchmark items and documents are hashed and joined,
 and each hit is verified: words around it are compared one by one, and a
 passage counts if at least 80% of some 13 consecutive words are equal.  The two
 masks hit every such passage, wherever two of its words were replaced, which
-plain n-grams of that strictness would miss.
+plain n-grams of that strictness would miss.  Benchmark items of ten or eleven
+words are too short for that promise: with two words replaced, some are missed.
 
 The benchmark is the small side.  It is sent to the tasks in blocks of bounded
 size, each joined with all documents in one scan, so documents are never
