@@ -4,6 +4,8 @@ Each document is measured over its whole text and checked against simple rules.
 Failures are then counted by host.  A host with few documents says little about
 itself, so its rate is shrunk towards the overall rate: hosts' rates are taken
 to follow a beta distribution, whose parameters come from their mean and spread.
+Where most hosts are alike, that would hide the few that are not, so no rate is
+moved farther than its own documents allow (the Wilson interval).
 All documents of a host go if its shrunk rate is too high.
 """
 
@@ -24,6 +26,8 @@ SYMBOLS = "#*$%&|<>"
 SPACES = "\t\n\v\f\r "
 SHORTEST = 50
 WORST_HOST_RATE = 0.5
+#: Standard errors by which shrinking may move a host's own rate.
+FARTHEST = 3.0
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
@@ -84,16 +88,21 @@ def host_rates(judged: DataFrame) -> DataFrame:
     """(source, n, rate): documents and shrunk failure rate of each host.
 
     ``judged`` has the columns source and failed; a null source is a host too.
+    Every host counts once for the prior, however many documents it has.  The
+    spread of the hosts' rates is taken less their binomial noise, which a host
+    with one document cannot tell.
     """
     hosts = judged.groupBy("source").agg(F.count("*").alias("n"), F.count_if("failed").alias("bad"))
-    total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count("*").alias("hosts"), F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("squares")).first()
-    if not total.n:
+    n, bad, own = F.col("n"), F.col("bad"), F.col("bad") / F.col("n")
+    prior = hosts.agg(F.avg(own).alias("mean"), F.var_samp(F.when(n > 1, own)).alias("spread"), F.avg(F.when(n > 1, own * (1 - own) / (n - 1))).alias("noise")).first()
+    if prior.mean is None:
         return hosts.select("source", "n", F.lit(0.0).alias("rate"))
-    mean = (total.bad + 0.5) / (total.n + 1)
-    noise = mean * (1 - mean) * total.hosts / total.n
-    spread = max(total.squares / total.n - (total.bad / total.n) ** 2 - noise, 1e-6)
-    strength = max(mean * (1 - mean) / spread - 1, 1.0)
-    return hosts.select("source", "n", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("rate"))
+    spread = max((prior.spread or 0.0) - (prior.noise or 0.0), 1e-6)
+    strength = max(prior.mean * (1 - prior.mean) / spread - 1, 1.0)
+    shrunk = (bad + prior.mean * strength) / (n + strength)
+    middle = (bad + FARTHEST ** 2 / 2) / (n + FARTHEST ** 2)
+    reach = FARTHEST / (n + FARTHEST ** 2) * F.sqrt(bad * (1 - own) + FARTHEST ** 2 / 4)
+    return hosts.select("source", "n", F.least(F.greatest(shrunk, middle - reach), middle + reach).alias("rate"))
 
 
 def judge_by_host(docs: DataFrame, worst_rate: float = WORST_HOST_RATE) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from lumenlake.llm.host_rules import document_verdicts, judge_by_host, measures
+from pyspark.sql import functions as F
+
+from lumenlake.llm.host_rules import document_verdicts, host_rates, judge_by_host, measures
 
 
 def _by_hand(text):
@@ -39,5 +41,12 @@ def test_bad_hosts_go_and_small_ones_get_the_benefit_of_the_doubt(spark):
         assert got[i].kept == (text == good and source != "poor"), (source, got[i])
 
 
+def test_a_failing_host_stands_out_whatever_the_others_hold(spark):
+    for hosts in (1, 20, 20_000):
+        others = spark.range(1_000_000).select((F.col("id") % hosts).cast("string").alias("source"), (F.floor(F.col("id") / hosts) % 50 < 9).alias("failed"))
+        rates = {r.source: r.rate for r in host_rates(others.union(spark.range(300).select(F.lit("bad"), F.lit(True)))).collect()}
+        assert rates.pop("bad") > 0.9 and len(rates) == hosts and max(rates.values()) < 0.3, hosts
+
+
 def test_empty_table(spark):
     assert judge_by_host(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
