@@ -8,11 +8,14 @@ is calibrated on rows kept from training.  A prediction is confirmed only if the
 paragraph shares enough word triples with a notice of that family.
 
 Training data is fixed and small.  Documents are only searched, split into
-paragraphs and scored by DataFrame operations, without a shuffle.
+paragraphs and scored by DataFrame operations, without a shuffle.  Lines that a
+notice is wrapped over are scored together.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
@@ -31,9 +34,14 @@ NOTICES = {
     "cc-by-nc": ("licensed under cc by nc 4.0", "this work is licensed under a creative commons attribution noncommercial 4.0 international license"),
     "cc-by-sa": ("licensed under cc by sa 4.0", "this work is licensed under a creative commons attribution sharealike 4.0 international license"),
     "cc0": ("released under cc0 1.0", "to the extent possible under law the author has waived all copyright and related rights to this work"),
-    "gpl": ("this work is licensed under the gnu general public license version 3", "you can redistribute it and or modify it under the terms of the gnu general public license", "released under the gpl version 2"),
-    "lgpl": ("licensed under the gnu lesser general public license version 2.1", "released under the lgpl version 3"),
-    "agpl": ("licensed under the gnu affero general public license version 3", "released under the agpl version 3"),
+    "gpl": ("this work is licensed under the gnu general public license version 3", "you can redistribute it and or modify it under the terms of the gnu general public license", "released under the gpl version 2",
+            "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    "lgpl": ("licensed under the gnu lesser general public license version 2.1", "released under the lgpl version 3",
+             "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+             "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+             "this library is free software you can redistribute it and or modify it under the terms of the gnu library general public license as published by the free software foundation"),
+    "agpl": ("licensed under the gnu affero general public license version 3", "released under the agpl version 3",
+             "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
     "mit": ("released under the mit license", "permission is hereby granted free of charge to any person obtaining a copy of this software", "licensed under the mit license"),
     "mpl": ("subject to the terms of the mozilla public license version 2.0", "licensed under the mpl 2.0"),
 }
@@ -45,6 +53,8 @@ OTHER = (
     "this software is licensed under a commercial agreement", "released under the supervision of the court", "the software license expired last year", "use of this site is subject to the terms of service",
 )
 MAY_STATE = r"(?i)licen[cs]e|copyright|permission|redistribut|public license|\bcc0|\b[al]?gpl\b|\bmpl\b"
+#: A notice in full, with any punctuation, on one line.
+WHOLE_NOTICE = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(r"[^\p{L}\p{N}]+".join(map(re.escape, t.split())) for texts in NOTICES.values() for t in texts) + r")(?![\p{L}\p{N}])"
 COPIES = 24
 FEATURES = 1 << 14
 LEAST_SHARED = 0.6
@@ -93,8 +103,27 @@ def train(spark: SparkSession) -> tuple[PipelineModel, float]:
     return model, min(0.9, max(0.3, wrong))
 
 
+def paragraphs(docs: DataFrame) -> DataFrame:
+    """(doc_id, paragraph, text): lines that belong together, and the number of lines before them.
+
+    A paragraph ends at a line without letters and digits and at a line that
+    ends a sentence.  A line with a notice in full is one of its own, unless the
+    text runs on in lower case.
+    """
+    def begins(i: Column) -> Column:
+        line, last = F.get("lines", i), F.get("lines", i - 1)
+        apart = ~line.rlike(r"[\p{L}\p{N}]") | ~last.rlike(r"[\p{L}\p{N}]") | last.rlike(r"[.!?][\p{Pe}\p{Pf}\"'*/\s]*$")
+        return (i == 0) | apart | (~line.rlike(r"^[^\p{L}\p{N}]*\p{Ll}") & (line.rlike(WHOLE_NOTICE) | last.rlike(WHOLE_NOTICE)))
+
+    split = docs.select("doc_id", F.split("text", "\n").alias("lines"))
+    split = split.select("doc_id", "lines", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), begins).alias("starts"))
+    ends = F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.size("lines")))
+    joined = F.zip_with("starts", ends, lambda start, end: F.struct(start.alias("paragraph"), F.array_join(F.slice("lines", start + 1, end - start), "\n").alias("text")))
+    return split.select("doc_id", F.inline(joined))
+
+
 def licence_statements(docs: DataFrame) -> DataFrame:
-    """Paragraphs (lines) of ``docs`` that speak of licences, with the family they state.
+    """Paragraphs of ``docs`` that speak of licences, with the family they state.
 
     Returns doc_id, paragraph (lines before it), family, probability, shared
     (greatest share of a notice's word triples found in the paragraph) and text.
@@ -103,8 +132,8 @@ def licence_statements(docs: DataFrame) -> DataFrame:
     repeated rows give theirs each; other columns are ignored.
     """
     model, least = train(docs.sparkSession)
-    lines = spread(docs.select("doc_id", "text")).where(F.col("text").rlike(MAY_STATE)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    scored = model.transform(lines.where(F.col("text").rlike(MAY_STATE)).withColumn("words", words_of(F.col("text"))))
+    found = paragraphs(spread(docs.select("doc_id", "text")).where(F.col("text").rlike(MAY_STATE)))
+    scored = model.transform(found.where(F.col("text").rlike(MAY_STATE)).withColumn("words", words_of(F.col("text"))))
     chances = F.slice(vector_to_array("probability"), 2, len(NOTICES))
     best = F.array_max(F.transform(chances, lambda p, i: F.struct(p.alias("p"), (-i).alias("back"))))
     families = F.array(*[F.struct(F.lit(f).alias("family"), F.array(*[triples(F.split(F.lit(t), " ")) for t in NOTICES[f]]).alias("notices")) for f in sorted(NOTICES)])
