@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, phone, card and other identity numbers, access
 keys and names after a title are found by patterns.  Each distinct entity gets
 one surrogate, made from a keyed hash, so that texts still refer to the same
 person or account wherever they did before.  Numbers keep their layout and pass
-a card checksum if the original did; names keep title, gender, script and number
+a card checksum if the original did; IBANs keep their country; names keep title, gender, script and number
 of parts; addresses lead to reserved domains.  Surrogates that two entities
 share, or that occur in the corpus as a real entity, are made anew.
 
@@ -28,12 +28,37 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|госп
 MALE_TITLES = "Mr|Herrn?|Monsieur|Señor|Sr|Господин|господин"
 OTHER_TITLES = "Dr|Prof"
 TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? "
+#: Letters and digits of an IBAN after country and check digits, with the countries.
+IBAN_SIZES = {
+    11: "NO", 12: "BE", 14: "DK|FO|FI|FK|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|XK|LT|LU|MN", 17: "HR|LV|LI|CH", 18: "BH|BG|CR|GE|DE|IE|ME|RS|GB|VA",
+    19: "TL|GI|IQ|IL|OM|SO|AE", 20: "AD|CZ|MD|PK|RO|SA|SK|ES|SE|TN|VG", 21: "LY|PT|ST", 22: "IS|TR", 23: "BI|DJ|FR|GR|IT|MR|MC|SM",
+    24: "AL|AZ|BY|CY|DO|SV|GT|HU|LB|NI|PL", 25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU",
+}
+IBAN = (r"(?<![\p{L}\p{N}])(?=[A-Za-z]{2}\d{2}(?:[A-Za-z -]{0,9}\d){8})(?i:"
+        + "|".join(rf"(?:{countries})\d\d(?:[ -]?[a-z0-9]){{{size}}}" for size, countries in IBAN_SIZES.items()) + r")(?![\p{L}\p{N}])")
+#: International dialling codes, and what may stand between the digits of a phone number.
+CODES = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+GAP = r"[ .()/\x{A0}\x{202F}-]{0,2}"
+TRUNK = r"(?:[ .-]?\(0\))?"
+PHONES = (
+    rf"(?<![\p{{N}}+])(?:\+|00(?=[34]))(?:(?:3[34]|41){TRUNK}(?:{GAP}\d){{9}}|(?:1|7|44){TRUNK}(?:{GAP}\d){{10}}|{CODES}{TRUNK}(?:{GAP}\d){{7,11}})(?!\d)",
+    r"(?<![\p{L}\p{N}.,+-])0[1-9](?:(?:[ \x{A0}\x{202F}]\d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?!\d)",
+    r"(?<![\p{L}\p{N}.,+-])(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))(?:\d{2,3}(?:[ -]\d{2,3}){2,3}|\d{3,4}[ -]\d{3,5}|\d{5,8})(?!\d)",
+    r"(?<![\p{L}\p{N}.,+-])(?<!ISBN[-: 10]{0,6})0[1-9]\d{8,10}(?!\d)",
+    r"(?<![\p{L}\p{N}.,+-])(?<!\d )(?:[6-9]\d\d(?: \d{3} (?!000)\d{3}|-\d{3}-\d{3}|(?: \d\d){3})|[89]\d \d{3} \d\d \d\d)(?! ?[\d€$£%])",
+)
+SOCIAL, LONG_CARD = r"\d{3}-\d{2}-\d{4}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"
+#: Dialling code or leading zero of a phone number; the same number may be written without.
+PREFIX = rf"^(?!{SOCIAL}$|{LONG_CARD}$|(?:\d{{4}}[ -]?){{3}}\d)(?:(?:\+|00(?=[34])){CODES}{TRUNK}|\(?0(?=[1-9]))"
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+[0-9])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
+    IBAN,
     r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
+    rf"(?<!\d){SOCIAL}(?!\d)",
+    rf"(?<!\d){LONG_CARD}(?!\d)",
+    rf"(?=[+(0-9])(?:{'|'.join(PHONES)})",
     r"(?<!\d)(?:\d{4}[ -]?){3}\d{1,7}(?!\d)",
     rf"(?<!\p{{L}}){TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 )
@@ -55,10 +80,10 @@ def mentions(docs: DataFrame) -> DataFrame:
     """
     found = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))).alias("found"))
     text = F.col("found")
-    kind = (F.when(text.contains("@"), "email").when(text.rlike(r"^\d+(\.\d+){3}$"), "ip").when(text.rlike("^[0-9a-fA-F]{32,}$"), "key")
+    kind = (F.when(text.contains("@"), "email").when(text.rlike(r"^\d+(\.\d+){3}$"), "ip").when(text.rlike("^[0-9a-fA-F]{32,}$"), "key").when(text.rlike(r"^[A-Za-z]{2}\d\d"), "iban")
             .when(text.rlike(r"^[+(\d]"), "number").otherwise("name"))
-    number = F.regexp_replace(F.regexp_replace(text, r"^\+\d{1,3}(?=\D)", ""), r"\D", "")
-    entity = F.when(kind == "number", number).when(kind == "name", F.lower(F.regexp_replace(text, f"^{TITLE}", ""))).otherwise(F.lower(text))
+    number = F.regexp_replace(F.regexp_replace(text, PREFIX, ""), r"\D", "")
+    entity = F.when(kind == "number", number).when(kind == "iban", F.lower(F.regexp_replace(text, "[ -]", ""))).when(kind == "name", F.lower(F.regexp_replace(text, f"^{TITLE}", ""))).otherwise(F.lower(text))
     gender = F.when(text.rlike(rf"^(?:{FEMALE_TITLES})\b"), "1").when(text.rlike(rf"^(?:{OTHER_TITLES})\b"), "3").otherwise("2")
     return found.select("doc_id", "found", kind.alias("kind"), entity.alias("entity"), gender.alias("gender"))
 
@@ -95,7 +120,10 @@ def _surrogate(key: str) -> Column:
     longer = F.when(F.col("attempt") > 2, F.concat(F.lit("."), F.substr(digest, F.lit(1), F.least(F.lit(64), 4 * F.col("attempt"))))).otherwise("")
     host = F.concat(F.lit("mail-"), F.substr(F.sha2(F.concat_ws("|", F.lit(key), domain), 256), F.lit(1), F.lit(6)), F.lit(".example."), F.when(domain.endswith(".org"), "org").when(domain.endswith(".net"), "net").otherwise("com"))
     email = F.concat(F.array_join(F.transform(F.split(local, ""), like), ""), longer, F.lit("@"), host)
-    return (F.when(F.col("kind") == "email", email).when(F.col("kind") == "ip", F.concat_ws(".", *octets))
+    country, account = F.substr("entity", F.lit(1), F.lit(2)), F.array_join(F.transform(F.split(F.substr("entity", F.lit(5)), ""), like), "")
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), lambda r, c: F.when(c.rlike("[a-z]"), (r * 100 + F.ascii(c) - 87) % 97).otherwise((r * 10 + F.ascii(c) - 48) % 97))
+    iban = F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+    return (F.when(F.col("kind") == "email", email).when(F.col("kind") == "iban", iban).when(F.col("kind") == "ip", F.concat_ws(".", *octets))
             .when(F.col("kind") == "key", F.substr(F.repeat(digest, F.ceil(size / 64).cast("int")), F.lit(1), size))
             .when(F.col("kind") == "number", number[0]).otherwise(_made_name(key, F.col("attempt"), F.col("gender"), F.col("entity").rlike(r"\p{IsCyrillic}"))))
 
@@ -123,11 +151,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def _written() -> Column:
     """The surrogate in the layout, case and with the title of ``found``."""
     found, surrogate = F.col("found"), F.col("surrogate")
-    prefix = F.regexp_extract(found, r"^\+\d{1,3}(?=\D)", 0)
+    prefix = F.when(F.col("kind") == "number", F.regexp_extract(found, PREFIX, 0)).otherwise("")
     body = F.substr(found, F.length(prefix) + 1)
-    places = F.transform(F.split(body, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substr(surrogate, F.length(F.regexp_replace(F.substr(body, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c))
-    cased = F.when((F.upper(found) == found) & F.col("kind").isin("email", "key"), F.upper(surrogate)).otherwise(surrogate)
-    return F.when(F.col("kind") == "number", F.concat(prefix, F.array_join(places, ""))).when(F.col("kind") == "name", F.concat(F.regexp_extract(found, f"^{TITLE}", 0), surrogate)).otherwise(cased)
+    cased = F.when((F.upper(found) == found) & F.col("kind").isin("email", "key", "iban"), F.upper(surrogate)).otherwise(surrogate)
+    places = F.transform(F.split(body, ""), lambda c, i: F.when(c.rlike("[A-Za-z0-9]"), F.substr(cased, F.length(F.regexp_replace(F.substr(body, F.lit(1), i + 1), "[^A-Za-z0-9]", "")), F.lit(1))).otherwise(c))
+    return F.when(F.col("kind").isin("number", "iban"), F.concat(prefix, F.array_join(places, ""))).when(F.col("kind") == "name", F.concat(F.regexp_extract(found, f"^{TITLE}", 0), surrogate)).otherwise(cased)
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:

@@ -41,6 +41,22 @@ def test_surrogates_keep_form_and_identity(spark):
     assert "poste" not in got[8] and got[8].count("mot ") == 30_000 and len(set(re.findall(r"\S+@\S+\w", got[8]))) == 1
 
 
+def test_numbers_of_other_countries(spark):
+    numbers = ["+33 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "+49 30 12345678", "+49 (0)30 12345678", "030 12345678", "(030) 12345678", "0171/1234567", "+34 612 345 678", "612 345 678",
+               "91 234 56 78", "+44 20 7946 0958", "020 7946 0958", "0033612345678", "3782 822463 10005", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR14 2004 1010 0505 0001 3M02 606"]
+    plain = ["on 01.02.2024 12:30", "ISBN 0306406157", "2024-01-02", "1 612 345 678 people", "612 000 000 euros"]
+    docs = spark.createDataFrame([(i, f"Use {n}, please") for i, n in enumerate(numbers + plain)], "doc_id long, text string")
+    got = [r.text[4:-8] for r in with_surrogates(docs, "k").orderBy("doc_id").collect()]
+    assert got[len(numbers):] == plain
+    for old, new in zip(numbers, got):
+        assert re.sub(r"\d", "0", re.sub("[A-Z]", "A", old)) == re.sub(r"\d", "0", re.sub("[A-Z]", "A", new)), (old, new)
+        assert sum(a != b for a, b in zip(old, new)) > 3 and old[-5:] != new[-5:], (old, new)
+    assert got[0][4:] == got[1][1:] and got[3][4:] == got[5][1:]
+    for iban in got[-len(plain) - 3:-len(plain)]:
+        joined = iban.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in joined[4:] + joined[:4])) % 97 == 1
+
+
 def test_keys_matter(spark):
     assert _replaced(spark)[7] == _replaced(spark)[7] != _replaced(spark, "other")[7]
 
