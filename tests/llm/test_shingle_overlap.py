@@ -52,7 +52,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_rows_without_id_and_repeated_rows(spark):
     docs = spark.createDataFrame([(4, "a b c d"), (4, "a b c d"), (None, "a b c d"), (None, "no id here"), (None, None)], "doc_id long, text string")
     got = sorted(map(str, overlapping_documents(docs).collect()))
-    assert len(got) == 5 and sum("component_id=4, kept=True" in r for r in got) == 2 and sum("doc_id=None, n_shingles=3, component_id=4, kept=True" in r for r in got) == 1
+    assert len(got) == 5 and sum("component_id=4, kept=True" in r for r in got) == 2 and sum("doc_id=None, n_shingles=3, component_id=4, kept=False" in r for r in got) == 1
 
 
 def test_empty_table(spark):
