@@ -8,13 +8,16 @@ linked ones agree in more than half of them.
 1. **Lists.** Every distinct set is posted under its coordinate-value pairs.
    Lists with one entry link nothing; sets with fewer longer lists than the
    match threshold have no partner.  Both are set aside.
-2. **First links.** Each list names its smallest entry.  A set that meets the
-   same smallest entry in enough lists is compared with it.  This joins groups
-   of thousands of copies without looking at the pairs inside.
+2. **First links.** Each list names its most central set, the one whose lists
+   are the longest.  A set that meets the same central one in enough lists is
+   compared with it.  This joins groups of thousands of copies without looking
+   at the pairs inside.
 3. **All other links.** Of each set's lists, the longest are skipped, one fewer
    than the threshold: sets that agree often enough still meet in a shorter
-   one.  Only entries of different groups are paired there, their matches
-   counted over whole signatures.
+   one.  Where different groups meet, the sets outside the largest one need more
+   comparisons.  A set can only be linked to one that has some of its rarest
+   shingles, as the others are too few for the overlap.  Such pairs are kept if
+   their whole signatures agree often enough.
 
 Every link is confirmed on the full sets.
 """
@@ -101,71 +104,81 @@ def signatures(docs: DataFrame, words: int = SHINGLE_WORDS, coordinates: int = C
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) for the given nodes, read again from their texts."""
+    """(node, shingles) for the given (node, set_key, low), read again from their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
             hashes = WordHashes()
             for text in texts:
                 found = shingle_set(text, hashes, words)
-                yield pa.RecordBatch.from_arrays([pa.array([_set_key(found)]), pa.array([found.tobytes()])], ["set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array([_set_key(found)]), pa.array([found.view(np.int64)], pa.list_(pa.int64()))], ["set_key", "shingles"])
 
-    ids = nodes.select(F.col("low").alias("doc_id")).distinct()
+    ids = nodes.select(F.col("low").alias("id")).distinct()
     if nodes.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    texts = texts_by_id(docs).alias("t").join(ids.alias("i"), F.col("t.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi").select("text")
-    return texts.mapInArrow(run, "set_key binary, shingles binary").join(nodes, "set_key").select("node", "shingles").dropDuplicates(["node"])
+    texts = texts_by_id(docs).join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
+    return texts.mapInArrow(run, "set_key binary, shingles array<long>").join(nodes, "set_key").select("node", "shingles").dropDuplicates(["node"])
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets overlap enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one"), batch.column("other")):
-                x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+                x, y = one.values.to_numpy(), other.values.to_numpy()
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(_full_sets(docs, stored(nodes.join(ends, "node").select("node", "set_key", "low"), "set_ids"), words), "shingle_sets")
     sides = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
     return stored(spread(sides).mapInArrow(run, "a long, b long"), "links")
 
 
-def _sizes_fit(percent: int):
-    """Whether sets of sizes ``n`` and ``m`` can overlap enough."""
-    return 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+def _sharing_rare_shingles(candidates: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups, one of them ``outside``, that may overlap enough.
+
+    ``candidates`` has node, root, outside and shingles.  If a set of n shingles
+    overlaps enough with one of m, they share at least percent * (n + m) /
+    (100 + percent).  So one of its rarest n + 1 less that number is shared.
+    """
+    held = candidates.select("node", "root", "outside", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    holders = stored(held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("n").alias("least_m")).where("holders > 1"), "shingle_holders")
+    ranked = held.where("outside").join(holders, "shingle").groupBy("node", "root", "n").agg(F.count("*").alias("common"), F.sort_array(F.collect_list(F.struct("holders", "shingle", "least_m"))).alias("s"))
+    rarest = ranked.select("node", "root", "n", "common", F.posexplode("s").alias("place", "s"))
+    # Shingles that no other set has are the rarest of all.
+    left = (100 + percent) * (F.col("common") - F.col("place"))
+    rarest = rarest.select(F.col("node").alias("one"), F.col("root").alias("one_root"), F.col("n").alias("one_n"), left.alias("most"), "s.shingle", "s.least_m")
+    rarest = stored(rarest.where(percent * (F.col("one_n") + F.col("least_m")) <= F.col("most")).drop("least_m"), "rarest_shingles")
+    pairs = rarest.join(held, "shingle").where(percent * (F.col("one_n") + F.col("n")) <= F.col("most"))
+    pairs = pairs.where((F.col("root") != F.col("one_root")) & (~F.col("outside") | (F.col("one") < F.col("node"))))
+    return pairs.select(F.least("one", "node").alias("a"), F.greatest("one", "node").alias("b")).distinct()
 
 
 def linked_sets(nodes: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = OVERLAP_PERCENT, coordinates: int = COORDINATES) -> DataFrame:
-    """Links (a, b) that connect all ``nodes`` (node, n, set_key, low, signature) with enough overlap."""
-    least = match_threshold(coordinates, percent)
-    posted = nodes.select("node", F.posexplode("signature").alias("place", "value"))
-    lists = stored(posted.groupBy("place", "value").agg(F.count("*").alias("entries"), F.min("node").alias("first")).where("entries > 1"), "lists")
-    entry = F.struct("entries", "place", "value", "first")
-    met = posted.join(lists, ["place", "value"]).groupBy("node").agg(F.sort_array(F.collect_list(entry)).alias("lists")).where(F.size("lists") >= least)
-    met = stored(met, "met")
-
-    sizes = nodes.select("node", "n")
-    firsts = met.select("node", F.explode("lists.first").alias("first")).where("node <> first").groupBy("node", "first").count().where(F.col("count") >= least)
-    near = firsts.join(sizes, "node").join(sizes.select(F.col("node").alias("first"), F.col("n").alias("m")), "first").where(_sizes_fit(percent))
-    links = _confirmed(stored(near.select(F.col("node").alias("a"), F.col("first").alias("b")), "pairs"), nodes, docs, words, percent)
+    """Links (a, b) that connect all ``nodes`` (node, set_key, low, signature) with enough overlap."""
+    least, place = match_threshold(coordinates, percent), ["place", "value"]
+    posted = nodes.select("node", F.posexplode("signature").alias(*place))
+    lists = stored(posted.groupBy(*place).agg(F.count("*").alias("entries")).where("entries > 1"), "lists")
+    met = posted.join(lists, place).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("entries", *place))).alias("lists"))
+    met = stored(met.where(F.size("lists") >= least), "met")
+    sets = stored(_full_sets(docs, stored(nodes.join(met.select("node"), "node").select("node", "set_key", "low"), "set_ids"), words), "shingle_sets")
+
+    entries = met.select("node", F.expr("aggregate(lists, 0L, (sum, l) -> sum + l.entries)").alias("weight"), F.explode("lists").alias("l")).select("node", "weight", "l.place", "l.value")
+    heads = stored(entries.groupBy(*place).agg(F.max(F.struct("weight", "node")).alias("head")).select(*place, F.col("head.node").alias("head")), "heads")
+    firsts = entries.join(heads, place).where("node <> head").groupBy("node", "head").count().where(F.col("count") >= least)
+    links = _confirmed(stored(firsts.select(F.col("node").alias("a"), F.col("head").alias("b")), "pairs"), sets, percent)
 
     groups = connected_components(links)
     short = met.select("node", F.explode(F.slice("lists", F.lit(1), F.size("lists") - (least - 1))).alias("l")).select("node", "l.place", "l.value")
-    short = stored(short.join(groups, "node", "left").select("node", "place", "value", F.coalesce("root", "node").alias("root")), "short_lists")
-    shares = short.groupBy("place", "value", "root").count().groupBy("place", "value").agg(F.count("*").alias("groups"), F.max(F.struct("count", "root")).alias("most"))
-    mixed = stored(shares.where("groups > 1").select("place", "value", F.col("most.root").alias("main")), "mixed_lists")
-    entries = stored(short.join(mixed, ["place", "value"]), "mixed_entries")
-    others = entries.where("root <> main").select("place", "value", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    pairs = others.join(entries, ["place", "value"]).where("root_a <> root and (root = main or a < node)")
-    pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    one = nodes.select(F.col("node").alias("a"), "n", F.col("signature").alias("x"))
-    other = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("signature").alias("y"))
+    short = stored(short.join(groups, "node", "left").select("node", *place, F.coalesce("root", "node").alias("root")), "short_lists")
+    shares = short.groupBy(*place, "root").count().groupBy(*place).agg(F.count("*").alias("groups"), F.max(F.struct("count", "root")).alias("most"))
+    mixed = stored(shares.where("groups > 1").select(*place, F.col("most.root").alias("main")), "mixed_lists")
+    candidates = short.join(mixed, place).groupBy("node", "root").agg(F.bool_or(F.col("root") != F.col("main")).alias("outside"))
+    pairs = _sharing_rare_shingles(stored(candidates.join(sets, "node"), "candidates"), percent)
+    marks = nodes.select(F.col("node").alias("a"), F.col("signature").alias("x")), nodes.select(F.col("node").alias("b"), F.col("signature").alias("y"))
     matches = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
-    pairs = stored(pairs.join(one, "a").join(other, "b").where(_sizes_fit(percent)).where(matches >= least).select("a", "b"), "pairs")
-    return links.union(_confirmed(pairs, nodes, docs, words, percent))
+    pairs = stored(pairs.join(marks[0], "a").join(marks[1], "b").where(matches >= least).select("a", "b"), "pairs")
+    return links.union(_confirmed(pairs, sets, percent))
 
 
 def overlapping_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = OVERLAP_PERCENT, coordinates: int = COORDINATES) -> DataFrame:
@@ -179,7 +192,7 @@ def overlapping_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     Other columns of ``docs`` are ignored.
     """
     rows = stored(signatures(docs, words, coordinates), "signatures")
-    sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("low"), F.first("signature").alias("signature"))
+    sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("low"), F.first("signature").alias("signature"))
     nodes = stored(sets.select(F.monotonically_increasing_id().alias("node"), "*"), "distinct_sets")
     roots = connected_components(linked_sets(nodes, docs, words, percent, coordinates))
     rooted = stored(nodes.join(roots, "node", "left").select("set_key", "low", F.coalesce("root", "node").alias("root")), "rooted_sets")
