@@ -30,7 +30,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenlake.llm.common import stored, text_slices, texts_by_id
@@ -143,12 +143,11 @@ def _sharing_rare_shingles(candidates: DataFrame, percent: int) -> DataFrame:
     """
     held = candidates.select("node", "root", "outside", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     holders = stored(held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("n").alias("least_m")).where("holders > 1"), "shingle_holders")
-    ranked = held.where("outside").join(holders, "shingle").groupBy("node", "root", "n").agg(F.count("*").alias("common"), F.sort_array(F.collect_list(F.struct("holders", "shingle", "least_m"))).alias("s"))
-    rarest = ranked.select("node", "root", "n", "common", F.posexplode("s").alias("place", "s"))
-    # Shingles that no other set has are the rarest of all.
-    left = (100 + percent) * (F.col("common") - F.col("place"))
-    rarest = rarest.select(F.col("node").alias("one"), F.col("root").alias("one_root"), F.col("n").alias("one_n"), left.alias("most"), "s.shingle", "s.least_m")
-    rarest = stored(rarest.where(percent * (F.col("one_n") + F.col("least_m")) <= F.col("most")).drop("least_m"), "rarest_shingles")
+    # Counted from the most common shingle, the rank of each is n + 1 less that number at most.
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))).cast("long")
+    ranked = held.where("outside").join(holders, "shingle").withColumn("most", (100 + percent) * rank)
+    rarest = ranked.where(percent * (F.col("n") + F.col("least_m")) <= F.col("most"))
+    rarest = stored(rarest.select(F.col("node").alias("one"), F.col("root").alias("one_root"), F.col("n").alias("one_n"), "most", "shingle"), "rarest_shingles")
     pairs = rarest.join(held, "shingle").where(percent * (F.col("one_n") + F.col("n")) <= F.col("most"))
     pairs = pairs.where((F.col("root") != F.col("one_root")) & (~F.col("outside") | (F.col("one") < F.col("node"))))
     return pairs.select(F.least("one", "node").alias("a"), F.greatest("one", "node").alias("b")).distinct()
