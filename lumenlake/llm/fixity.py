@@ -26,7 +26,7 @@ def record_hashes(records: DataFrame) -> DataFrame:
     """
     content = F.coalesce(F.sha2(F.col("content").cast("binary"), 256), F.lit("null"))
     at = records.select(F.col("archive").cast("string"), F.col("offset").cast("long"), content.alias("content"))
-    found = at.groupBy("archive", "offset").agg(F.count("*").alias("n"), F.min("content").alias("first"), F.max("content").alias("last"), F.bit_xor(F.xxhash64("content")).alias("all"))
+    found = at.groupBy("archive", "offset").agg(F.count("*").alias("n"), F.min("content").alias("first"), F.max("content").alias("last"), F.sum(F.xxhash64("content").cast("decimal(20,0)")).cast("string").alias("all"))
     return found.select("archive", "offset", F.when(F.col("n") == 1, F.col("first")).otherwise(F.sha2(F.concat_ws(",", "n", "first", "last", "all"), 256)).alias("hash"))
 
 

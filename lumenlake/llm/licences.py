@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenlake.functions.parsing import with_computed
 from lumenlake.session import read_table, spread
 
 UNKNOWN = "unknown"
@@ -62,7 +63,7 @@ LEAST_SHARED = 0.6
 
 def words_of(text: Column) -> Column:
     """Lower-case words; version numbers stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.\p{N}+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"), F.lit(0))
 
 
 def triples(words: Column) -> Column:
@@ -115,8 +116,8 @@ def paragraphs(docs: DataFrame) -> DataFrame:
         apart = ~line.rlike(r"[\p{L}\p{N}]") | ~last.rlike(r"[\p{L}\p{N}]") | last.rlike(r"[.!?][\p{Pe}\p{Pf}\"'*/\s]*$")
         return (i == 0) | apart | (~line.rlike(r"^[^\p{L}\p{N}]*\p{Ll}") & (line.rlike(WHOLE_NOTICE) | last.rlike(WHOLE_NOTICE)))
 
-    split = docs.select("doc_id", F.split("text", "\n").alias("lines"))
-    split = split.select("doc_id", "lines", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), begins).alias("starts"))
+    split = with_computed(docs.select("doc_id", "text"), {"lines": F.split("text", "\n")})
+    split = with_computed(split.select("doc_id", "lines"), {"starts": F.filter(F.sequence(F.lit(0), F.size("lines") - 1), begins)})
     ends = F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.size("lines")))
     joined = F.zip_with("starts", ends, lambda start, end: F.struct(start.alias("paragraph"), F.array_join(F.slice("lines", start + 1, end - start), "\n").alias("text")))
     return split.select("doc_id", F.inline(joined))
@@ -133,11 +134,12 @@ def licence_statements(docs: DataFrame) -> DataFrame:
     """
     model, least = train(docs.sparkSession)
     found = paragraphs(spread(docs.select("doc_id", "text")).where(F.col("text").rlike(MAY_STATE)))
-    scored = model.transform(found.where(F.col("text").rlike(MAY_STATE)).withColumn("words", words_of(F.col("text"))))
+    found = with_computed(found.where(F.col("text").rlike(MAY_STATE)), {"words": words_of(F.col("text"))})
+    scored = model.transform(with_computed(found, {"own": triples(F.col("words"))}))
     chances = F.slice(vector_to_array("probability"), 2, len(NOTICES))
     best = F.array_max(F.transform(chances, lambda p, i: F.struct(p.alias("p"), (-i).alias("back"))))
     families = F.array(*[F.struct(F.lit(f).alias("family"), F.array(*[triples(F.split(F.lit(t), " ")) for t in NOTICES[f]]).alias("notices")) for f in sorted(NOTICES)])
-    scored = scored.select("doc_id", "paragraph", "text", triples(F.col("words")).alias("own"), best.alias("best"))
+    scored = scored.select("doc_id", "paragraph", "text", "own", best.alias("best"))
     scored = scored.select("doc_id", "paragraph", "text", "own", F.col("best.p").alias("probability"), F.get(families, -F.col("best.back")).alias("like"))
     shared = F.array_max(F.transform("like.notices", lambda n: F.size(F.array_intersect(n, F.col("own"))) / F.size(n)))
     scored = scored.select("doc_id", "paragraph", "text", "probability", "like.family", shared.alias("shared"))

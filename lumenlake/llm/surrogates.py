@@ -51,8 +51,8 @@ SOCIAL, LONG_CARD = r"\d{3}-\d{2}-\d{4}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"
 #: Dialling code or leading zero of a phone number; the same number may be written without.
 PREFIX = rf"^(?!{SOCIAL}$|{LONG_CARD}$|(?:\d{{4}}[ -]?){{3}}\d)(?:(?:\+|00(?=[34])){CODES}{TRUNK}|\(?0(?=[1-9]))"
 PATTERNS = (
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    r"(?<![\p{N}.])(?<!(?i:version|release|build|firmware|\bv)[ .:]{0,2})(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+[0-9])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
     IBAN,
     r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
@@ -63,6 +63,8 @@ PATTERNS = (
     rf"(?<!\p{{L}}){TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 )
 ENTITY = "|".join(PATTERNS)
+#: A capitalized word, which may be part of a name given elsewhere with a title.
+NAME_PART = r"(?<!\p{L})\p{Lu}\p{L}*+(?:['-]\p{Lu}\p{L}*+)*+"
 #: What every entity contains, found much faster: a digit, an at sign or a title and a capital.
 HINT = rf"[0-9@]|(?=[MFSHDPГг])(?<!\p{{L}}){TITLE}\p{{Lu}}"
 
@@ -158,21 +160,42 @@ def _written() -> Column:
     return F.when(F.col("kind").isin("number", "iban"), F.concat(prefix, F.array_join(places, ""))).when(F.col("kind") == "name", F.concat(F.regexp_extract(found, f"^{TITLE}", 0), surrogate)).otherwise(cased)
 
 
+def _name_parts() -> Column:
+    """Each part of a name in ``found``, with the part of ``written`` that replaces it."""
+    old, new = (F.split(F.regexp_replace(c, f"^{TITLE}", ""), " ") for c in ("found", "written"))
+    plain = F.transform(old, lambda part: F.regexp_replace(part, "'s?$", ""))
+    return F.zip_with(plain, new, lambda a, b: F.struct(a.alias("found"), b.alias("written"), F.lit(True).alias("part")))
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with all entities in ``text`` replaced; columns and other rows are unchanged.
 
     Equal keys give equal surrogates for the same corpus.  Null texts stay null.
-    Rows that share a doc_id, or have none, are each replaced in full.
+    A person named with a title is also replaced where the same document gives
+    the name, or a part of it, without one.  Rows that share a doc_id are each
+    replaced in full; those without one are told apart by their text.
     """
     columns, docs = docs.columns, spread(docs)
-    listed = stored(mentions(docs.where(holds_entity())), "mentions")
+
+    def owner(doc_id: Column, text: Column) -> Column:
+        return F.coalesce(doc_id.cast("string"), F.concat(F.lit("text "), F.md5(text)))
+
+    listed = stored(mentions(docs.where(holds_entity()).select(owner(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")), "mentions")
     entities = listed.groupBy("kind", "entity").agg(F.min("gender").alias("gender"))
-    written = listed.join(assign_surrogates(entities, key), ["kind", "entity"]).select("doc_id", F.struct("found", _written().alias("written")).alias("pair"))
-    pairs = written.groupBy(F.col("doc_id").alias("in_doc")).agg(F.map_from_entries(F.collect_set("pair")).alias("in_place"))
+    written = listed.join(assign_surrogates(entities, key), ["kind", "entity"]).select("doc_id", "kind", "found", _written().alias("written"))
+    written = written.select("doc_id", F.inline(F.concat(F.array(F.struct("found", "written", F.lit(False).alias("part"))), F.when(F.col("kind") == "name", _name_parts()).otherwise(F.array()))))
+    written = written.groupBy("doc_id", "found").agg(F.min("written").alias("written"), F.bool_or("part").alias("part"))
+    pairs = written.groupBy(F.col("doc_id").alias("in_doc")).agg(F.map_from_entries(F.collect_list(F.struct("found", "written"))).alias("in_place"), F.bool_or("part").alias("named"))
     marked = docs.where(holds_entity()).select(F.struct(*[docs[c] for c in columns]).alias("row"))
-    joined = marked.join(pairs, F.col("row.doc_id").eqNullSafe(F.col("in_doc")))
+    joined = marked.join(pairs, owner(F.col("row.doc_id"), F.col("row.text")) == F.col("in_doc"))
     between, found = F.split("row.text", ENTITY, -1), F.regexp_extract_all("row.text", F.lit(ENTITY), F.lit(0))
-    text = F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(F.element_at("in_place", b), F.lit("")))), "")
+
+    def without_names(text: Column) -> Column:
+        words = F.regexp_extract_all(text, F.lit(NAME_PART), F.lit(0))
+        renamed = F.zip_with(F.split(text, NAME_PART, -1), words, lambda a, b: F.concat(a, F.coalesce(F.element_at("in_place", b), b, F.lit(""))))
+        return F.when(F.col("named"), F.array_join(renamed, "")).otherwise(text)
+
+    text = F.array_join(F.zip_with(between, found, lambda a, b: F.concat(without_names(a), F.coalesce(F.element_at("in_place", b), F.lit("")))), "")
     return docs.where(~holds_entity()).union(joined.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in columns]))
 
 

@@ -23,18 +23,18 @@ def test_masks_hit_around_any_two_replaced_words():
 def _by_hand(doc, item):
     """Equal words in the best window of 13 (or the whole item), over all alignments."""
     doc, item = words_of(doc or ""), words_of(item or "")
-    if len(item) < 8:
+    n, share = min(13, len(item)), 0.8 if len(item) >= 8 else 1
+    if not item:
         return False
-    n = min(13, len(item))
     for shift in range(-len(item), len(doc)):
         equal = [0 <= shift + k < len(doc) and doc[shift + k] == w for k, w in enumerate(item)]
-        if any(sum(equal[s:s + n]) >= 0.8 * n for s in range(len(item) - n + 1)):
+        if any(sum(equal[s:s + n]) >= share * n for s in range(len(item) - n + 1)):
             return True
     return False
 
 
 def test_overlaps_match_all_alignments(spark):
-    items = [_prose(n) for n in (60, 40, 30, 20, 13, 10, 8, 7, 3)] + [None, ""]
+    items = [_prose(n) for n in (60, 40, 30, 20, 13, 10, 8, 7, 3)] + [None, "", "法国的首都是哪里？"]
     items.append(items[0])
     docs = [None, "", _prose(13), _prose(200)]
     for item in items[:7]:
@@ -47,7 +47,9 @@ def test_overlaps_match_all_alignments(spark):
             docs.append(_prose(40) + " " + " ".join(part) + " " + _prose(5))
             part[1] = part[6] = "more"
             docs.append(_prose(40) + " " + " ".join(part))
-    docs.append(items[7] + " " + items[8])
+    docs += [items[7] + " " + items[8], "问题：法国的首都是哪里", "法国的首都", items[8]]
+    for a, b in itertools.combinations(range(10), 2):
+        docs.append(_prose(3) + " " + " ".join("wrong" if i in (a, b) else w for i, w in enumerate(items[5].split())))
     docs.append(_prose(50_000) + " " + items[1])
     docs.append(docs[4])
     table = spark.createDataFrame([(i, t, "clash", 0) for i, t in enumerate(docs)], "doc_id long, text string, item_id string, equal_words int")
@@ -59,7 +61,7 @@ def test_overlaps_match_all_alignments(spark):
         assert {(r.doc_id, r.item_id) for r in rows} == expected and len(rows) == len(expected)
     kept = without_benchmark(table, benchmark, 50)
     assert kept.columns == table.columns
-    assert {r.doc_id for r in kept.collect()} == set(range(len(docs))) - {i for i, _ in expected}
+    assert {r.doc_id for r in kept.collect()} == set(range(len(docs))) - {i for i, j in expected if j != 8}  # three words remove nothing
 
 
 def test_empty_tables(spark):

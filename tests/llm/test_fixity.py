@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from lumenlake.llm.fixity import audit_replicas
 
 SCHEMA = "archive string, offset long, content binary, hash string"
@@ -24,6 +26,13 @@ def test_damage_is_located(spark):
         assert sorted(map(tuple, found), key=str) == sorted(_expected(rows, list(copy.values())), key=str)
 
 
+def test_equal_contents_at_one_place_count(spark):
+    letters = sorted(range(12), key=lambda i: hashlib.sha256(b"%d" % i).hexdigest())  # least and greatest hash stay
+    a, b, c, d = letters[0], letters[4], letters[7], letters[-1]
+    left, right = (spark.createDataFrame([("a", 0, b"%d" % i, "x") for i in side], SCHEMA) for side in ((a, b, b, d), (a, c, c, d)))
+    assert audit_replicas(left, right).count() == 1
+
+
 def _expected(left, right):
     """Damage by comparing the sorted contents at every place."""
     sides = []

@@ -62,3 +62,9 @@ def test_stored_documents(spark, data_root):
     rows = document_licences(spark, folder).collect()
     assert len(rows) == len(lines) > 0
     assert all(r.family == next(f for k, f in wanted.items() if k in r.text) for r in rows)
+
+
+def test_long_paragraphs_and_version_numbers(spark):
+    notice = "Licensed under the Apache License, Version 2.0"
+    docs = spark.createDataFrame([(1, "license " + "1." * 100_000 + "1"), (2, "the quick license of words goes on,\n" * 10_000 + notice)], "doc_id long, text string")
+    assert {r.doc_id for r in licence_statements(docs).collect()} == {1, 2}

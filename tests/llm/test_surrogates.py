@@ -57,6 +57,21 @@ def test_numbers_of_other_countries(spark):
         assert int("".join(str(int(c, 36)) for c in joined[4:] + joined[:4])) % 97 == 1
 
 
+def test_names_without_title_and_versions(spark):
+    rows = [(1, "Mrs. Jane Miller spoke first. Later Jane Miller left, and Miller agreed; Miller's hat. Millers stay. Version 10.0.1.22"), (None, "Mr. Tom Oak and Oak"), (None, "Oak and Jane, by 10.0.1.23"), (2, "Jane Miller")]
+    got = [r.text for r in with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()]
+    text = next(t for t in got if "spoke" in t)
+    given, surname = re.match(r"Mrs\. (\w+) (\w+) spoke", text).groups()
+    assert text.endswith(f"Later {given} {surname} left, and {surname} agreed; {surname}'s hat. Millers stay. Version 10.0.1.22")
+    assert "Jane Miller" in got and any(t.startswith("Oak and Jane, by ") and "10.0.1.23" not in t for t in got)
+    assert any(re.fullmatch(r"Mr\. \w+ (\w+) and \1", t) for t in got)
+
+
+def test_very_long_entities(spark):
+    docs = spark.createDataFrame([(1, "a@" + "b." * 100_000 + "c"), (2, "Mr. A" + "-B" * 100_000), (3, "1." * 100_000)], "doc_id long, text string")
+    assert with_surrogates(docs, "k").where("doc_id = 1 and not contains(text, 'b.b.b.b')").count() == 1
+
+
 def test_keys_matter(spark):
     assert _replaced(spark)[7] == _replaced(spark)[7] != _replaced(spark, "other")[7]
 
