@@ -14,7 +14,7 @@ from lumenlake.operators.arrivals import daily_totals
 from lumenlake.operators.readings import silver_filter
 from lumenlake.plans.sizing import small_enough
 
-WORD = r"[\p{L}\p{N}]+(?:[-_.][\p{L}\p{N}]+)*"
+WORD = r"[\p{L}\p{N}]++(?:[-_.][\p{L}\p{N}]++)*+"
 DAY = r"(?<!\d)\d{4}-\d{2}-\d{2}(?!\d)"
 NO_FIGURES = "No readings match this question."
 BROADCAST_WORDS = 2_000_000

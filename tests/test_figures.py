@@ -15,7 +15,7 @@ def test_answers_name_figures(spark):
         ("m1", "BLD-1", 2.0, at(1)), ("m2", "BLD-1", 3.5, at(2)), ("m2", "BLD-1", -9.0, at(2)), ("m3", "BLD-10", 7.0, at(2)), ("m4", "", 1.0, at(1)), ("m1", "BLD-1", float("nan"), at(3)), ("m1", "BLD-1", float("inf"), at(3)),
     ], "meter_id string, building string, consumption_kwh double, timestamp timestamp")
     questions = spark.createDataFrame([
-        (1, "What is the demand of bld-1?"), (2, "BLD-1 and BLD-10 on 2026-03-02, please"), (3, "How is BLD-2 doing?"), (4, None), (5, ""), (6, "BLD-10 on 2026-03-01"),
+        (1, "What is the demand of bld-1?"), (2, "BLD-1 and BLD-10 on 2026-03-02, please"), (3, "How is BLD-2 doing?"), (4, None), (5, ""), (6, "BLD-10 on 2026-03-01"), (7, "a" + "-a" * 100_000),
     ], "query_id long, question string")
     got = {r.query_id: r for r in answer_about_readings(questions, silver).collect()}
     assert got[1].answer == "[1] BLD-1: 5.50 kWh (2 readings, 2026-03-01 to 2026-03-02)"
