@@ -34,6 +34,8 @@ def hashed_bag_of_words(texts: pd.Series, dim: int = DIM) -> np.ndarray:
                 continue
             h = xxhash.xxh64_intdigest(tok)
             out[i, h % dim] += 1.0 if (h >> 63) == 0 else -1.0
+        if not out[i].any() and text.strip():  # its words cancel out
+            out[i, xxhash.xxh64_intdigest(" ".join(text.lower().split())) % dim] = 1.0
     norms = np.linalg.norm(out, axis=1, keepdims=True)
     return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0)
 

@@ -16,7 +16,7 @@ from lumenlake.operators import readings as R
 from lumenlake.operators.lineage import RunTracker
 from lumenlake.operators.messages import accepted_with_arrival
 from lumenlake.session import new_run_dir, read_table, use_utc
-from lumenlake.sources.store import READING_SCHEMA, SchemaMismatchError, Table
+from lumenlake.sources.store import BucketedTable, buckets_for, READING_SCHEMA, SchemaMismatchError, Table
 
 log = logging.getLogger(__name__)
 PROGRESS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("version", T.LongType())])
@@ -176,7 +176,8 @@ def apply_batches(spark: SparkSession, table: Table, updates: DataFrame, keys: l
         for (batch,) in ready.select("batch_id").distinct().orderBy("batch_id").collect():
             version = table.next_version()
             progress.append(spark.createDataFrame([(int(batch), version)], progress.schema))
-            table.overwrite(M.merge_batches(table.read(), ready.where(F.col("batch_id") == batch), keys), version)
+            one = ready.where(F.col("batch_id") == batch)
+            table.update(lambda rows, one=one: M.merge_batches(rows, one, keys), one, version)
     if refused is not None:
         raise M.AmbiguousMergeError(f"batch {refused}: two different source rows match one target row")
     return table.read()
@@ -185,7 +186,7 @@ def apply_batches(spark: SparkSession, table: Table, updates: DataFrame, keys: l
 def merge_batches_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All update batches merged into Silver in batch order, keyed on meter id."""
     silver = _silver(spark, tables_dir)
-    table = Table(spark, new_run_dir(spark, "silver"))
+    table = BucketedTable(spark, new_run_dir(spark, "silver"), buckets=buckets_for(silver))
     table.overwrite(silver)
     progress = Table(spark, new_run_dir(spark, "merge_progress"), PROGRESS_SCHEMA)
     return apply_batches(spark, table, _updates(spark, tables_dir), progress=progress)

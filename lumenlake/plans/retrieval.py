@@ -18,6 +18,7 @@ from lumenlake.operators import lexical as X
 from lumenlake.operators import ranking as RK
 from lumenlake.operators import vectors as V
 from lumenlake.operators.embedding import embed_column
+from lumenlake.operators.word_vectors import learn_word_vectors, text_embedder
 from lumenlake.session import new_run_dir, read_table, use_utc
 from lumenlake.sources.store import with_appended
 
@@ -106,6 +107,11 @@ def bm25_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.index_table(Corpus(spark, tables_dir).index)
 
 
+def corpus_model(c: Corpus):
+    """An embedding model learned from the chunks of a corpus; its word vectors are stored with the run."""
+    return text_embedder(c._materialize(learn_word_vectors(c.chunks), "word_vectors"))
+
+
 def new_vectors(chunks: DataFrame, model=None) -> DataFrame:
     """Rows of the vector store for chunks, embedded by ``model``."""
     return chunks.select(
@@ -180,10 +186,11 @@ def vector_store_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_by_text(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, model=None) -> DataFrame:
     """The k nearest chunks of each question text, both embedded by ``model``.
 
-    Chunk vectors are stored once, numbered in corpus order, which decides ties.
+    By default the model is learned from the chunks.  Chunk vectors are stored once, numbered in corpus order, which decides ties.
     Blank questions have no rows.
     """
     c = Corpus(spark, tables_dir)
+    model = model or corpus_model(c)
     in_order = c.chunks.orderBy(*D.CORPUS_ORDER).withColumn("vec_id", F.monotonically_increasing_id())
     chunks = c._materialize(in_order.withColumn("embedding", embed_column(F.col("text"), model)).drop("text"), "chunk_vectors")
     asked = c.questions.where(~F.coalesce(F.col("question").rlike(r"^(?U)\s*$"), F.lit(True)))
@@ -205,16 +212,17 @@ def vector_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.vector_problems(c.vectors, c.chunks)
 
 
-def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vectors of every chunk and every question text, from the embedding model."""
+def embed_chunks(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
+    """Vectors of every chunk and every question text, from ``model`` or one learned from the chunks."""
     c = Corpus(spark, tables_dir)
+    model = model or corpus_model(c)
     chunk_vecs = c.chunks.select(
         F.lit("chunk").alias("item"), F.lit(None).cast("long").alias("query_id"),
-        "source", "page", "chunk_no", embed_column(F.col("text")).alias("embedding"))
+        "source", "page", "chunk_no", embed_column(F.col("text"), model).alias("embedding"))
     question_vecs = c.questions.select(
         F.lit("question").alias("item"), "query_id", F.lit(None).cast("string").alias("source"),
         F.lit(None).cast("int").alias("page"), F.lit(None).cast("int").alias("chunk_no"),
-        embed_column(F.col("question")).alias("embedding"))
+        embed_column(F.col("question"), model).alias("embedding"))
     return chunk_vecs.unionByName(question_vecs)
 
 

@@ -11,7 +11,10 @@ quality gate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 READING_SCHEMA = T.StructType([
@@ -133,3 +136,62 @@ class Table:
             return self.overwrite(df)
         self._write(df, "append", vs[-1])
         return self.read()
+
+    def update(self, change: Callable[[DataFrame], DataFrame], keys: DataFrame, version: int | None = None) -> DataFrame:
+        """Replace the contents by ``change`` of them, which may alter only rows that share a key with ``keys``."""
+        return self.overwrite(change(self.read()), version)
+
+
+def buckets_for(df: DataFrame, rows_each: int = 1_000_000) -> int:
+    """Buckets for a table like ``df``: at least four, of about ``rows_each`` rows."""
+    return max(4, -(-df.count() // rows_each))
+
+
+class BucketedTable(Table):
+    """A Parquet table in buckets by a hash of its key column, of which an update rewrites only some.
+
+    A version holds the buckets that it wrote; a bucket's rows are those of the
+    newest complete version that has it.  Buckets left alone keep their files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "meter_id", buckets: int = 16, schema: T.StructType = READING_SCHEMA):
+        super().__init__(spark, path, schema)
+        self.key, self.buckets = key, buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _write(self, df: DataFrame, mode: str, version: int, whole: bool = True) -> None:
+        rows = df.select(*self.schema.fieldNames(), F.lit("all" if whole else "some").alias("part"), self._bucket().alias("bucket"))
+        rows.hint("rebalance", "bucket").write.mode(mode).partitionBy("part", "bucket").parquet(self._version_path(version))
+
+    def bucket_folders(self) -> dict[int, str]:
+        """The folder that holds each bucket's current rows."""
+        fs, _, jvm = self._fs()
+        found: dict[int, str] = {}
+        for version in reversed(self.versions()):
+            parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self._version_path(version))) if s.isDirectory()]
+            for status in (s for part in parts for s in fs.listStatus(part)):
+                found.setdefault(int(status.getPath().getName().split("=")[1]), status.getPath().toString())
+            if not any(part.getName() == "part=some" for part in parts):
+                break
+        return found
+
+    def read(self, buckets: set[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of the given ones."""
+        folders = [f for b, f in self.bucket_folders().items() if buckets is None or b in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def append(self, df: DataFrame) -> DataFrame:
+        """Add rows after a schema check, rewriting the buckets that they belong to."""
+        return self.update(lambda rows: rows.unionByName(df.select(*rows.columns)), df) if self.exists() else self.overwrite(df)
+
+    def update(self, change: Callable[[DataFrame], DataFrame], keys: DataFrame, version: int | None = None) -> DataFrame:
+        """Replace the buckets that hold keys of ``keys`` by ``change`` of their rows."""
+        touched = {r.bucket for r in keys.select(self._bucket().alias("bucket")).distinct().collect()}
+        changed = change(self.read(touched))
+        check_schema(changed, self.schema)
+        self._write(changed, "errorifexists", version or self.next_version(), whole=False)
+        return self.read()

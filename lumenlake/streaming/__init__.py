@@ -22,7 +22,7 @@ from lumenlake.operators import lexical as X
 from lumenlake.operators import vectors as V
 from lumenlake.plans.lakehouse import PROGRESS_SCHEMA, apply_batches
 from lumenlake.session import new_run_dir, read_table, use_utc, utc_times
-from lumenlake.sources.store import GOLD_SCHEMA, READING_SCHEMA, Table
+from lumenlake.sources.store import BucketedTable, buckets_for, GOLD_SCHEMA, READING_SCHEMA, Table
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -112,8 +112,9 @@ def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each arriving update batch into Silver exactly once, in batch order."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_upsert")
-    silver = Table(spark, f"{run}/silver")
-    silver.overwrite(read_table(spark, tables_dir, "silver_readings").select(*READING_SCHEMA.fieldNames()))
+    stored = read_table(spark, tables_dir, "silver_readings").select(*READING_SCHEMA.fieldNames())
+    silver = BucketedTable(spark, f"{run}/silver", buckets=buckets_for(stored))
+    silver.overwrite(stored)
     upsert_updates(spark, table_path(tables_dir, "reading_updates"), silver, run)
     return silver.read()
 

@@ -191,7 +191,7 @@ def test_text_search_matches_brute_force(spark, corpus, sf001):
     chunks = corpus.chunks.toPandas().sort_values(["file_id", "page", "chunk_no"])
     stored = hashed_bag_of_words(chunks.text).astype(np.float32).astype(np.float64)
     keys = list(zip(chunks.source, chunks.page, chunks.chunk_no))
-    got = search_by_text(spark, sf001).toPandas().sort_values(["query_id", "rank"])
+    got = search_by_text(spark, sf001, model=hashed_bag_of_words).toPandas().sort_values(["query_id", "rank"])
     questions = corpus.questions.toPandas()
     asked = questions[questions.question.map(lambda q: bool(q and q.strip()))]
     assert set(got.query_id) == set(asked.query_id)
@@ -200,3 +200,16 @@ def test_text_search_matches_brute_force(spark, corpus, sf001):
         distances = np.round(((stored - own) ** 2).sum(1), 6)
         mine = got[got.query_id == q.query_id]
         assert list(zip(mine.source, mine.page, mine.chunk_no)) == [keys[i] for i in np.argsort(distances, kind="stable")[:5]]
+
+
+def test_words_that_cancel_out_still_give_a_vector():
+    words = [f"w{i}" for i in range(60)]
+    pairs = pd.Series([f"{a} {b}" for a in words for b in words])
+    assert np.allclose(np.linalg.norm(hashed_bag_of_words(pairs), axis=1), 1)
+
+
+def test_search_by_text_finds_a_chunk_by_its_own_text(spark, sf001):
+    from lumenlake.plans.retrieval import search_by_text
+
+    rows = search_by_text(spark, sf001, k=2).collect()
+    assert {r.rank for r in rows} == {1, 2} and all(-1e-6 <= r.distance <= 4 for r in rows)

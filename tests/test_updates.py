@@ -12,7 +12,7 @@ import pytest
 from lumenlake import streaming
 from lumenlake.operators.merge import merge, merge_batches
 from lumenlake.plans.lakehouse import PROGRESS_SCHEMA, apply_batches
-from lumenlake.sources.store import READING_SCHEMA, Table
+from lumenlake.sources.store import BucketedTable, READING_SCHEMA, Table
 
 T0 = datetime(2026, 3, 1)
 SILVER = [(f"M{i % 7}", "A", float(i), T0 + timedelta(hours=i)) for i in range(40)]
@@ -91,3 +91,21 @@ def test_one_pass_equals_one_merge_after_another(spark, keys):
     for batch in range(5):
         merged = spark.createDataFrame(merge(merged, source.where(f"batch_id = {batch}"), keys).collect(), READING_SCHEMA)
     assert Counter(map(tuple, at_once.collect())) == Counter(map(tuple, merged.collect()))
+
+
+def test_only_touched_buckets_are_rewritten(spark):
+    folder = tempfile.mkdtemp(prefix="lumenlake-buckets-")
+    silver = BucketedTable(spark, f"{folder}/silver", buckets=8)
+    silver.overwrite(spark.createDataFrame(SILVER, READING_SCHEMA))
+    before = silver.bucket_folders()
+    progress = Table(spark, f"{folder}/progress", PROGRESS_SCHEMA)
+    updates = spark.createDataFrame([(1, "M1", "Z", 9.0, T0)], UPDATE_SCHEMA)
+    apply_batches(spark, silver, updates, progress=progress)
+    after = silver.bucket_folders()
+    assert sum(before[b] != after[b] for b in before) == 1 and before.keys() == after.keys()
+    apply_batches(spark, silver, spark.createDataFrame(UPDATES, UPDATE_SCHEMA).where("batch_id > 1"), progress=progress)
+    assert _rows(silver.read()) == merged_by_hand(merged_by_hand(SILVER, [(1, "M1", "Z", 9.0, T0)]), [u for u in UPDATES if u[0] > 1])
+    silver.append(spark.createDataFrame([("new", "A", 1.0, T0), (None, "A", 1.0, T0)], READING_SCHEMA))
+    assert silver.read().where("meter_id = 'new' or meter_id is null").count() == 2
+    silver.overwrite(spark.createDataFrame([], READING_SCHEMA))
+    assert silver.read().count() == 0
