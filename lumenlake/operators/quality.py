@@ -184,6 +184,14 @@ def check_null_ratio(df: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> D
         (F.col("max_null_ratio") <= max_null_ratio).alias("passed"))
 
 
+def require(check: DataFrame, name: str) -> DataFrame:
+    """``check`` itself if its one row passed; else raise :class:`QualityGateError` with what it measured."""
+    outcome = check.first()
+    if not outcome.passed:
+        raise QualityGateError(f"{name} failed: {outcome.asDict()}")
+    return check
+
+
 def check_duplicate_keys(df: DataFrame) -> DataFrame:
     """Rows minus distinct meter ids (null one value); a warning only."""
     m = df.agg(

@@ -21,6 +21,7 @@ from lumenlake.functions.rules import (
 )
 from lumenlake.session import spread
 from lumenlake.sources.records import RECORD_FIELDS, record_fields
+from lumenlake.sources.topic import one_value
 
 READING_COLUMNS = ["meter_id", "building", "consumption_kwh", "timestamp"]
 
@@ -146,8 +147,8 @@ def reject_share_by_building(records: DataFrame) -> DataFrame:
 
 
 def extra_field_counts(records: DataFrame) -> DataFrame:
-    """Top-level field names found in ``extra`` JSON objects, with row counts."""
-    keys = F.json_object_keys(F.col("extra"))
+    """Top-level field names found in ``extra``, with row counts; anything but one JSON object adds nothing."""
+    keys = F.when(one_value(F.col("extra")), F.json_object_keys(F.col("extra")))
     return (
         records.select(F.explode(F.array_distinct(keys)).alias("field"))
         .groupBy("field")

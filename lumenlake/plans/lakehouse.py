@@ -62,12 +62,14 @@ def gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.gate_report(_silver(spark, tables_dir))
 
 
-def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.check_row_count(_silver(spark, tables_dir))
+def check_row_count(spark: SparkSession, tables_dir: str, min_rows: int = Q.MIN_ROWS) -> DataFrame:
+    """The number of Silver's rows; raises an error if they are too few."""
+    return Q.require(Q.check_row_count(_silver(spark, tables_dir), min_rows), "row count")
 
 
-def check_null_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.check_null_ratio(_silver(spark, tables_dir))
+def check_null_ratio(spark: SparkSession, tables_dir: str, max_null_ratio: float = Q.MAX_NULL_RATIO) -> DataFrame:
+    """The share of missing values in Silver's worst column; raises an error if it is too high."""
+    return Q.require(Q.check_null_ratio(_silver(spark, tables_dir), max_null_ratio), "null ratio")
 
 
 def check_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

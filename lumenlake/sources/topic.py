@@ -69,7 +69,7 @@ def _string_or_null(v: Column) -> Column:
     return F.when(_vtype(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def _one_value(text: Column) -> Column:
+def one_value(text: Column) -> Column:
     """Whether ``text`` is one JSON value and nothing after it.
 
     The JSON parser stops after the first value.  In a list with the text's own
@@ -101,7 +101,7 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     trimmed = F.btrim(F.col("data"), F.lit(JSON_SPACE))
     parsed = with_computed(texts, {
         "j": F.from_json(F.col("data"), PAYLOAD_SCHEMA, JSON_OPTIONS),
-        "is_object_text": trimmed.startswith("{") & trimmed.endswith("}") & F.col("is_text") & _one_value(F.col("data")),
+        "is_object_text": trimmed.startswith("{") & trimmed.endswith("}") & F.col("is_text") & one_value(F.col("data")),
     })
     parsed = with_computed(parsed, {
         "decodable": F.coalesce(

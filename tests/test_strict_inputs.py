@@ -84,3 +84,24 @@ def test_vectors_are_added_once(spark, sf001):
     store = tempfile.mkdtemp(prefix="lumenlake-store-") + "/vectors"
     assert retrieval.vector_table(spark, sf001, store).count() > 0
     assert retrieval.vector_table(spark, sf001, store).count() == 0
+
+
+def test_field_drift_counts_whole_objects_only(spark):
+    from lumenlake.operators.readings import extra_field_counts
+
+    extras = ['{"a": 1, "b": {"c": 2}}', '{"a": 1} x', '{"a": 1}{"d": 2}', '[{"a": 1}]', '"a"', "", None, '{"a": null}']
+    rows = extra_field_counts(spark.createDataFrame([(e,) for e in extras], "extra string")).collect()
+    assert {r.field: r.records for r in rows} == {"a": 2, "b": 1}
+
+
+def test_single_checks_raise(spark, sf001):
+    import pytest
+
+    from lumenlake.operators.quality import QualityGateError
+    from lumenlake.plans.lakehouse import check_null_ratio, check_row_count
+
+    assert check_row_count(spark, sf001).first().passed and check_null_ratio(spark, sf001).first().passed
+    with pytest.raises(QualityGateError, match="row count"):
+        check_row_count(spark, sf001, min_rows=10**9)
+    with pytest.raises(QualityGateError, match="null ratio"):
+        check_null_ratio(spark, sf001, max_null_ratio=-1.0)
