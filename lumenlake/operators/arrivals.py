@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenlake.operators.order_statistics import values_at
 from lumenlake.operators.readings import with_validation
+from lumenlake.session import stored
 from lumenlake.sources.records import record_fields
 
 DAY_SECONDS = 86_400
-LATENESS_STEP = 60
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:
@@ -39,17 +40,12 @@ def meter_gaps(silver: DataFrame, threshold_seconds: int = DAY_SECONDS) -> DataF
 def lateness_by_gateway(records: DataFrame) -> DataFrame:
     """Per gateway: records, those without a valid time, and exact lateness percentiles.
 
-    A percentile is the lateness of a record.  Counts per minute of lateness tell
-    in which minute it lies, and only the records of that minute are ranked.
+    A percentile is the lateness of a record, never a value between two.
     """
     once = records.dropDuplicates(["record_id"])
-    timed = with_validation(once, record_fields(once)).select("gateway", (F.unix_micros("received_at") - F.unix_micros("ts_value")).alias("late"))
-    timed = timed.withColumn("step", F.floor(F.col("late") / (LATENESS_STEP * 1_000_000)))
+    timed = stored(with_validation(once, record_fields(once)).select("gateway", (F.unix_micros("received_at") - F.unix_micros("ts_value")).alias("late")), "lateness")
     totals = timed.groupBy("gateway").agg(F.count(F.lit(1)).alias("records"), F.count("late").alias("n"), F.max("late").alias("most"))
-    steps = timed.where("late is not null").groupBy("gateway", "step").agg(F.count(F.lit(1)).alias("own"))
-    steps = steps.withColumn("through", F.sum("own").over(Window.partitionBy("gateway").orderBy("step")))
     wanted = totals.select("gateway", F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.ceil(F.col("n") * p / 100).alias("place")) for p in (50, 95, 99)])).alias("w")).select("gateway", "w.p", "w.place")
-    found = steps.join(wanted, "gateway").where("place <= through and place > through - own").select("gateway", "step", "p", (F.col("place") - F.col("through") + F.col("own")).alias("place"))
-    ranked = timed.join(found.select("gateway", "step").distinct(), ["gateway", "step"], "left_semi").withColumn("place", F.row_number().over(Window.partitionBy("gateway", "step").orderBy("late")))
-    picked = ranked.join(found, ["gateway", "step", "place"]).groupBy("gateway").agg(*[F.max(F.when(F.col("p") == p, F.col("late") / 1_000_000)).alias(f"p{p}_seconds") for p in (50, 95, 99)])
+    found = values_at(timed.where("late is not null"), "gateway", "late", wanted.select("gateway", "place").distinct())
+    picked = wanted.join(found, ["gateway", "place"]).groupBy("gateway").agg(*[F.max(F.when(F.col("p") == p, F.col("late") / 1_000_000)).alias(f"p{p}_seconds") for p in (50, 95, 99)])
     return totals.join(picked, "gateway", "left").select("gateway", "records", (F.col("records") - F.col("n")).alias("untimed"), "p50_seconds", "p95_seconds", "p99_seconds", (F.col("most") / 1_000_000).alias("max_seconds"))

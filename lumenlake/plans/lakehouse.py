@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenlake.operators import arrivals as A
+from lumenlake.operators import demand as D
 from lumenlake.operators import merge as M
 from lumenlake.operators import quality as Q
 from lumenlake.operators import readings as R
@@ -102,6 +103,16 @@ def meter_gaps(spark: SparkSession, tables_dir: str, threshold_seconds: int = A.
     return A.meter_gaps(_silver(spark, tables_dir), threshold_seconds)
 
 
+def unusual_readings(spark: SparkSession, tables_dir: str, threshold: float = 6.0) -> DataFrame:
+    """Readings far from what their meter usually measures: faults, leaks or tampering."""
+    return D.unusual_readings(_silver(spark, tables_dir), threshold)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, first_day: date = date(2026, 4, 24)) -> DataFrame:
+    """Each building's expected daily consumption in the week from ``first_day``, beside the actual one."""
+    return D.demand_forecast(_silver(spark, tables_dir), first_day)
+
+
 def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a table holding other rows with Silver, after a schema check."""
     silver = _silver(spark, tables_dir)

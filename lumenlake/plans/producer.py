@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from lumenlake.operators import readings as R
 from lumenlake.operators.arrivals import lateness_by_gateway
 from lumenlake.operators.messages import with_message_errors
-from lumenlake.session import new_run_dir, read_table, use_utc
+from lumenlake.operators.recovery import latest_buildings, recovery_report, repaired_records
+from lumenlake.session import new_run_dir, read_table, stored, use_utc
 from lumenlake.sources.records import RECORD_FIELDS, record_fields
-from lumenlake.sources.store import Table, with_appended
+from lumenlake.sources.store import LETTERS_SCHEMA, Table, path_exists, with_appended
 from lumenlake.sources.topic import TOPIC_SCHEMA, append_messages
 
 
@@ -63,6 +64,37 @@ def publish(records: DataFrame, topic: DataFrame, topic_dir: str) -> None:
     append_messages(R.publish_messages(records), topic, topic_dir, ["received_at", "record_id"])
 
 
+def recover_letters(letters: DataFrame, records: DataFrame, topic_dir: str, remaining: Table) -> DataFrame:
+    """Publish the dead letters that pass once repaired, and keep the others in ``remaining``.
+
+    ``records`` are all device records; they tell each meter's building.  Records
+    that the topic holds already are not published again.  Returns the report on
+    every letter.
+    """
+    spark = letters.sparkSession
+    repaired = stored(repaired_records(letters, latest_buildings(R.bronze_records(records))), "repaired")
+    report = stored(recovery_report(repaired), "recovery")
+    topic = with_appended(spark.createDataFrame([], f"{TOPIC_SCHEMA}, record_id long"), topic_dir)
+    publish(repaired.join(topic, "record_id", "left_anti"), topic, topic_dir)
+    failed = report.where("not recovered").select("record_id", F.array_join("errors", ", ").alias("error"))
+    rest = repaired.select("record_id", F.col("letter").alias("data")).join(failed, "record_id")
+    remaining.overwrite(rest.withColumn("failed_at", F.current_timestamp()))
+    return report
+
+
+def replay_dead_letters(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Recover rejected device records from the stored dead letters and publish them.
+
+    ``store_dir`` keeps dead letters and the topic between runs; by default each
+    run starts anew.
+    """
+    records, store = _records(spark, tables_dir), store_dir or new_run_dir(spark, "recovery")
+    letters = f"{store}/dead_letters"
+    if not path_exists(spark, letters):
+        R.dead_letters(records).write.parquet(letters)
+    return recover_letters(spark.read.parquet(letters), records, f"{store}/topic", Table(spark, f"{store}/unrecovered", LETTERS_SCHEMA))
+
+
 def publish_messages(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Append accepted records as keyed JSON messages to a topic log; return the log.
 

@@ -42,6 +42,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/lumenlake/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to the shared work folder and read it back.
+
+    Cuts the plan where a result is used more than once; unlike a local
+    checkpoint it survives the loss of executors, and Spark knows its size.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def utc_times(df: DataFrame) -> DataFrame:
     """Read zone-less timestamps as UTC instants (``timestamp_ntz`` to ``timestamp``)."""
     if not any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema.fields):

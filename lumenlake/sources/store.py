@@ -35,6 +35,14 @@ GOLD_SCHEMA = T.StructType([
 ])
 
 
+LETTERS_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("data", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("failed_at", T.TimestampType()),
+])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark reads."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
