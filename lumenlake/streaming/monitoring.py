@@ -76,7 +76,7 @@ def _ddl(df: DataFrame) -> str:
 
 def late_messages(spark: SparkSession, work_dir: str) -> DataFrame:
     """The readings that :func:`keep_hours` left out because they came too late."""
-    return spark.read.parquet(f"{work_dir}/readings/epoch=*/late=true").drop("day")
+    return spark.read.parquet(f"{work_dir}/readings").where(F.col("late").cast("boolean")).drop("late", "day", "epoch")
 
 
 def stream_hourly_demand(spark: SparkSession, tables_dir: str, wait_seconds: int = 24 * HOUR) -> DataFrame:
