@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from lumenlake.functions.pdf import DamagedPdf, page_texts
 from lumenlake.functions.textsplit import CHUNK_OVERLAP, CHUNK_SIZE, split_text
-from lumenlake.session import spread
+from lumenlake.session import spread, stored
 
 CHUNK_KEY = ["source", "page", "chunk_no"]
 # Corpus order of chunks: file, then page, then chunk.
@@ -98,11 +98,11 @@ def duplicate_chunks(chunks: DataFrame) -> DataFrame:
     """Chunks whose exact text appeared earlier in corpus order, with that first chunk.
 
     Texts are reduced to their first chunk and copy count map-side; only texts
-    with copies join back, so a boilerplate line shared by many files is never
-    gathered whole on one task.
+    with copies join back.  They are stored before, which lets Spark split the
+    chunks of a boilerplate text that many files share.
     """
     first = F.min(F.struct(*[F.col(c) for c in CORPUS_ORDER], F.col("source"))).alias("first")
-    groups = chunks.groupBy("text").agg(first, F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    groups = stored(chunks.groupBy("text").agg(first, F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated_texts")
     joined = chunks.alias("c").join(groups.alias("g"), F.col("c.text") == F.col("g.text"), "inner")
     is_first = (
         (F.col("c.file_id") == F.col("g.first.file_id"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lumenlake.functions.parsing import with_computed
 from lumenlake.functions.rules import reading_errors
+from lumenlake.session import stored
 from lumenlake.sources.topic import decode_messages, message_fields
 
 NOT_JSON = "value:not_json"
@@ -81,14 +82,12 @@ def producer_retry_duplicates(topic: DataFrame) -> DataFrame:
     """Messages repeating an earlier message's key and value bytes, with the first copy.
 
     Groups of equal messages are first reduced to their earliest copy and size
-    (a partial aggregate), then only groups with copies join back.
+    (a partial aggregate), then only groups with copies join back.  They are
+    stored before, which lets Spark split the copies of one message.
     """
     arrival = F.struct("msg_time", "partition", "offset")
-    groups = (
-        topic.groupBy("key", "value")
-        .agg(F.min(arrival).alias("first"), F.count(F.lit(1)).alias("copies"))
-        .where("copies > 1")
-    )
+    copied = topic.groupBy("key", "value").agg(F.min(arrival).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    groups = stored(copied, "repeated_messages")
     # Null keys must compare equal, so join on a null-safe key.
     joined = topic.alias("m").join(
         groups.alias("g"),

@@ -14,6 +14,7 @@ from lumenlake.operators import demand as D
 from lumenlake.operators import merge as M
 from lumenlake.operators import quality as Q
 from lumenlake.operators import readings as R
+from lumenlake.operators.figures import answer_about_readings
 from lumenlake.operators.lineage import RunTracker
 from lumenlake.operators.messages import accepted_with_arrival
 from lumenlake.session import new_run_dir, read_table, use_utc
@@ -113,6 +114,11 @@ def demand_forecast(spark: SparkSession, tables_dir: str, first_day: date = date
     return D.demand_forecast(_silver(spark, tables_dir), first_day)
 
 
+def ask_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to the stored questions about readings, with figures and what they rest on."""
+    return answer_about_readings(read_table(spark, tables_dir, "reading_questions"), _silver(spark, tables_dir))
+
+
 def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a table holding other rows with Silver, after a schema check."""
     silver = _silver(spark, tables_dir)

@@ -17,7 +17,7 @@ from lumenlake.operators.messages import with_message_errors
 from lumenlake.operators.recovery import latest_buildings, recovery_report, repaired_records
 from lumenlake.session import new_run_dir, read_table, stored, use_utc
 from lumenlake.sources.records import RECORD_FIELDS, record_fields
-from lumenlake.sources.store import LETTERS_SCHEMA, Table, path_exists, with_appended
+from lumenlake.sources.store import BRONZE_SCHEMA, LETTERS_SCHEMA, Table, path_exists, with_appended
 from lumenlake.sources.topic import TOPIC_SCHEMA, append_messages
 
 
@@ -46,9 +46,7 @@ def route_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the accepted, typed records to a Bronze table and read it back."""
     bronze = R.bronze_records(_records(spark, tables_dir))
-    path = new_run_dir(spark, "bronze")
-    bronze.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return Table(spark, new_run_dir(spark, "bronze"), BRONZE_SCHEMA).append(bronze)
 
 
 def dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:

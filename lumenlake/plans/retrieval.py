@@ -143,6 +143,14 @@ def vector_table(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     return listed
 
 
+def index_documents_into(c: Corpus, store_dir: str) -> None:
+    """Quarantine unreadable files, store chunks and term statistics, and embed chunks that the store lacks."""
+    D.unreadable_files(c.files).write.parquet(f"{c.run}/quarantine")
+    c.index  # writes postings, term statistics and corpus statistics
+    missing = V.missing_vectors(c.chunks, with_appended(c.vectors, store_dir))
+    append_vectors(c.spark, store_dir, c._materialize(missing, "missing"))
+
+
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indexing job: quarantine, chunks, term statistics and vectors for new chunks.
 
@@ -150,15 +158,10 @@ def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     the same files adds nothing.
     """
     c = Corpus(spark, tables_dir)
-    D.unreadable_files(c.files).write.parquet(f"{c.run}/quarantine")
-    chunks = c.chunks
-    c.index  # writes postings, term statistics and corpus statistics
-    store_dir = f"{c.run}/vector_store"
-    missing = V.missing_vectors(chunks, with_appended(c.vectors, store_dir))
-    append_vectors(spark, store_dir, c._materialize(missing, "missing"))
-    counts = chunks.agg(F.count_distinct("file_id", "page").alias("pages"), F.count(F.lit(1)).alias("chunks")).first()
+    index_documents_into(c, f"{c.run}/vector_store")
+    counts = c.chunks.agg(F.count_distinct("file_id", "page").alias("pages"), F.count(F.lit(1)).alias("chunks")).first()
     log.info("indexed %s pages into %s chunks", counts["pages"], counts["chunks"])
-    return chunks.select(*CHUNK_OUT)
+    return c.chunks.select(*CHUNK_OUT)
 
 
 def refresh_vectors(chunks: DataFrame, store: DataFrame, path: str, model=None) -> DataFrame:
@@ -273,7 +276,7 @@ def cited_answer(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> Da
 def answer_questions(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, model=None) -> DataFrame:
     """Retrieval job: index, hybrid candidates, rerank only those, write cited answers."""
     c = Corpus(spark, tables_dir)
-    index_documents_into(c)
+    index_documents_into(c, f"{c.run}/vector_store")
     candidates = c.hybrid(k)
     reranked = RK.rerank(candidates, c.questions, c.chunks, model)
     answers = RK.cited_answers(c.questions, reranked, "rerank_rank")
@@ -287,8 +290,3 @@ def answer_questions(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, m
     )
     return c._materialize(out, "answers")
 
-
-def index_documents_into(c: Corpus) -> None:
-    """Quarantine unreadable files and build the chunk table and lexical index."""
-    D.unreadable_files(c.files).write.parquet(f"{c.run}/quarantine")
-    c.index

@@ -5,8 +5,8 @@ writes a new version and readers take the newest complete one (with Spark's
 ``_SUCCESS`` marker), so a table can be replaced by a DataFrame computed
 from it and a failed write never exposes half a table.  Appends add files to
 the newest version.  Files accept any schema, so names and types are
-checked here before every write; not-null is a data rule, checked by the
-quality gate.
+checked here before every write.  A null in a field declared without nulls
+fails the write; other rules on values are left to the quality gate.
 """
 
 from __future__ import annotations
@@ -35,6 +35,12 @@ GOLD_SCHEMA = T.StructType([
 ])
 
 
+BRONZE_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    *[T.StructField(f.name, f.dataType, nullable=False) for f in READING_SCHEMA],
+])
+
 LETTERS_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("data", T.StringType()),
@@ -113,7 +119,7 @@ class Table:
         return f"{self.path}/v{n:05d}"
 
     def _write(self, df: DataFrame, mode: str, version: int) -> None:
-        rows = df.select(*self.schema.fieldNames())
+        rows = df.select(*[F.col(f.name) if f.nullable else F.coalesce(f.name, F.raise_error(F.lit(f"{f.name} is null"))).alias(f.name) for f in self.schema])
         rows.write.format(self.fmt).options(**self.options).mode(mode).save(self._version_path(version))
 
     def exists(self) -> bool:

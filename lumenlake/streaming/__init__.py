@@ -208,14 +208,18 @@ def stream_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select(*keys, "state", status.alias("status"), "first_event", "last_event")
 
 
-def stream_question_search(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Hybrid search for questions as they arrive, over a fixed document index."""
+def stream_question_search(spark: SparkSession, tables_dir: str, k: int = 5, work_dir: str | None = None) -> DataFrame:
+    """Hybrid search for questions as they arrive, over a fixed document index.
+
+    Running again with the same ``work_dir`` answers only new questions; by
+    default each run starts anew.
+    """
     from lumenlake.plans.retrieval import Corpus
 
     use_utc(spark)
     corpus = Corpus(spark, tables_dir)
     chunks, index, vectors = corpus.chunks, corpus.index, corpus.vectors
-    run = corpus.run
+    run = work_dir or corpus.run
 
     def handle(batch: DataFrame, epoch: int) -> None:
         dense = RK.resolve_chunks(V.exact_topk(batch, vectors, k), vectors, chunks)
