@@ -7,6 +7,8 @@ chunks, and ``posexplode`` numbers them, so Spark partitions the work by page.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +31,18 @@ def document_pages(files: DataFrame) -> DataFrame:
     )
 
 
-def read_pdf_files(files: DataFrame) -> DataFrame:
+def read_pdf_files(files: DataFrame, extract: Callable[[bytes], list[str]] = page_texts) -> DataFrame:
     """Page texts of each PDF file: file_id, source, pages and problem.
 
-    ``pages`` is null, and ``problem`` says why, for missing, damaged and other files.
+    ``pages`` is null, and ``problem`` says why, for missing, damaged and other
+    files.  ``extract`` gives a file's page texts, or raises :class:`DamagedPdf`.
     """
     @F.pandas_udf("pages array<string>, problem string")
     def read(contents: pd.Series) -> pd.DataFrame:
         rows = []
         for content in contents:
             try:
-                rows.append((page_texts(content or b""), None))
+                rows.append((extract(content or b""), None))
             except DamagedPdf as error:
                 rows.append((None, str(error)))
         return pd.DataFrame(rows, columns=["pages", "problem"])
