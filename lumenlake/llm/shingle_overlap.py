@@ -15,8 +15,8 @@ linked ones agree in more than half of them.
 3. **All other links.** Of each set's lists, the longest are skipped, one fewer
    than the threshold: sets that agree often enough still meet in a shorter
    one.  Where different groups meet, the sets outside the largest one need more
-   comparisons.  A set can only be linked to one that has some of its rarest
-   shingles, as the others are too few for the overlap.  Such pairs are kept if
+   comparisons.  Two sets can only be linked if they share one of the rarest
+   shingles of both, as the others are too few for the overlap.  Such pairs are kept if
    their whole signatures agree often enough.
 
 Every link is confirmed on the full sets.
@@ -84,6 +84,14 @@ def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return (least[::2] * np.uint64(0x9E3779B97F4A7C15) ^ least[1::2]).view(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 1,024 ranges of hashes holds an odd number of shingles, as 16 numbers of 64 bits.
+
+    Each range that differs between two sets holds a shingle that they don't share.
+    """
+    return np.packbits(np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=1024).astype(np.uint8) & 1).view(np.int64)
+
+
 def _set_key(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
@@ -104,19 +112,19 @@ def signatures(docs: DataFrame, words: int = SHINGLE_WORDS, coordinates: int = C
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) for the given (node, set_key, low), read again from their texts."""
+    """(node, shingles, parities) for the given (node, set_key, low), read again from their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
             hashes = WordHashes()
             for text in texts:
                 found = shingle_set(text, hashes, words)
-                yield pa.RecordBatch.from_arrays([pa.array([_set_key(found)]), pa.array([found.view(np.int64)], pa.list_(pa.int64()))], ["set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array([_set_key(found)]), pa.array([found.view(np.int64)], pa.list_(pa.int64())), pa.array([parities(found)], pa.list_(pa.int64()))], ["set_key", "shingles", "parities"])
 
     ids = nodes.select(F.col("low").alias("id")).distinct()
     if nodes.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     texts = texts_by_id(docs).join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
-    return texts.mapInArrow(run, "set_key binary, shingles array<long>").join(nodes, "set_key").select("node", "shingles").dropDuplicates(["node"])
+    return texts.mapInArrow(run, "set_key binary, shingles array<long>, parities array<long>").join(nodes, "set_key").select("node", "shingles", "parities").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,18 +147,19 @@ def _sharing_rare_shingles(candidates: DataFrame, percent: int) -> DataFrame:
 
     ``candidates`` has node, root, outside and shingles.  If a set of n shingles
     overlaps enough with one of m, they share at least percent * (n + m) /
-    (100 + percent).  So one of its rarest n + 1 less that number is shared.
+    (100 + percent).  All of these are as common as their rarest one or more so,
+    in both sets, so a shingle with fewer of those behind it links nothing.
     """
     held = candidates.select("node", "root", "outside", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     holders = stored(held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("n").alias("least_m")).where("holders > 1"), "shingle_holders")
-    # Counted from the most common shingle, the rank of each is n + 1 less that number at most.
+    # Counted from the most common shingle, the rank of each bounds what it can share with its like.
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))).cast("long")
-    ranked = held.where("outside").join(holders, "shingle").withColumn("most", (100 + percent) * rank)
-    rarest = ranked.where(percent * (F.col("n") + F.col("least_m")) <= F.col("most"))
-    rarest = stored(rarest.select(F.col("node").alias("one"), F.col("root").alias("one_root"), F.col("n").alias("one_n"), "most", "shingle"), "rarest_shingles")
-    pairs = rarest.join(held, "shingle").where(percent * (F.col("one_n") + F.col("n")) <= F.col("most"))
-    pairs = pairs.where((F.col("root") != F.col("one_root")) & (~F.col("outside") | (F.col("one") < F.col("node"))))
-    return pairs.select(F.least("one", "node").alias("a"), F.greatest("one", "node").alias("b")).distinct()
+    ranked = held.join(holders, "shingle").withColumn("most", (100 + percent) * rank)
+    rarest = stored(ranked.where(percent * (F.col("n") + F.col("least_m")) <= F.col("most")).select("node", "root", "outside", "n", "most", "shingle"), "rarest_shingles")
+    one = rarest.where("outside").select(*[F.col(c).alias(f"one_{c}") for c in ("node", "root", "n", "most")], "shingle")
+    pairs = one.join(rarest, "shingle").where(percent * (F.col("one_n") + F.col("n")) <= F.least("one_most", "most"))
+    pairs = pairs.where((F.col("root") != F.col("one_root")) & (~F.col("outside") | (F.col("one_node") < F.col("node"))))
+    return pairs.select(F.least("one_node", "node").alias("a"), F.greatest("one_node", "node").alias("b")).distinct()
 
 
 def linked_sets(nodes: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = OVERLAP_PERCENT, coordinates: int = COORDINATES) -> DataFrame:
@@ -173,10 +182,14 @@ def linked_sets(nodes: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS, p
     shares = short.groupBy(*place, "root").count().groupBy(*place).agg(F.count("*").alias("groups"), F.max(F.struct("count", "root")).alias("most"))
     mixed = stored(shares.where("groups > 1").select(*place, F.col("most.root").alias("main")), "mixed_lists")
     candidates = short.join(mixed, place).groupBy("node", "root").agg(F.bool_or(F.col("root") != F.col("main")).alias("outside"))
-    pairs = _sharing_rare_shingles(stored(candidates.join(sets, "node"), "candidates"), percent)
-    marks = nodes.select(F.col("node").alias("a"), F.col("signature").alias("x")), nodes.select(F.col("node").alias("b"), F.col("signature").alias("y"))
-    matches = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
-    pairs = stored(pairs.join(marks[0], "a").join(marks[1], "b").where(matches >= least).select("a", "b"), "pairs")
+    pairs = _sharing_rare_shingles(stored(candidates.join(sets.select("node", "shingles"), "node"), "candidates"), percent)
+    marks = stored(sets.select("node", F.size("shingles").alias("n"), "parities").join(nodes.select("node", "signature"), "node"), "marks")
+    one, other = (marks.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n", "parities", "signature")]) for side in "ab")
+    matches = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
+    # Sets of n and m shingles that overlap enough differ in (100 - percent) * (n + m) / (100 + percent) at most.
+    apart = F.aggregate(F.zip_with("parities_a", "parities_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    similar = (matches >= least) & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    pairs = stored(pairs.join(one, "a").join(other, "b").where(similar).select("a", "b"), "pairs")
     return links.union(_confirmed(pairs, sets, percent))
 
 
