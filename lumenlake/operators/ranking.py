@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
-from lumenlake.operators.lexical import tokens
+from lumenlake.functions.parsing import with_computed
+from lumenlake.operators.lexical import LexicalIndex, question_terms, tokens
 
 RRF_K = 60
 CITED = 3
@@ -54,14 +55,32 @@ def rrf_fuse(dense: DataFrame, lexical: DataFrame, k: int = RRF_K) -> DataFrame:
         "query_id", "fused_rank", *CHUNK_REF, "score")
 
 
-def overlap_scores(pairs: DataFrame) -> Column:
-    """Default relevance: the share of distinct question tokens found in the chunk.
+def with_proximity_scores(pairs: DataFrame, questions: DataFrame, index: LexicalIndex) -> DataFrame:
+    """Default relevance: how many of the question's words a chunk holds, and how close together.
 
-    A deterministic stand-in for a cross-encoder, computed with built-ins.
+    ``rerank_score`` lies between 0 and 1.  It is the share of the question's
+    words that the chunk holds, rare words counting more, times the mean of 1 and
+    the density of these words in the shortest span that holds each of them once.
+    Words that no chunk holds are left out.
     """
-    q = F.array_distinct(tokens(F.col("question")))
-    c = F.array_distinct(tokens(F.col("text")))
-    return F.when(F.size(q) > 0, F.size(F.array_intersect(q, c)) / F.size(q)).otherwise(F.lit(0.0))
+    weight = F.log1p(index.stats.select("chunks").scalar() / F.col("df"))
+    asked = question_terms(questions).join(index.terms.select("term", weight.alias("weight")), "term")
+    asked = asked.groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("asked"))
+    split = with_computed(pairs.join(asked, "query_id", "left"), {"words": tokens(F.col("text"))})
+    places = F.transform("asked", lambda a: F.struct(
+        a["weight"].alias("weight"), F.array_compact(F.transform("words", lambda word, i: F.when(word == a["term"], i))).alias("places")))
+    found = with_computed(split, {"found": F.filter(places, lambda f: F.size(f["places"]) > 0)})
+
+    def span_from(start: Column) -> Column:
+        """Words from ``start`` until each found word has come; very many if one doesn't come again."""
+        return F.array_max(F.transform("found", lambda f: F.coalesce(F.array_min(F.filter(f["places"], lambda p: p >= start)), F.lit(2**30)))) - start + 1
+
+    def total(weights: str) -> Column:
+        return F.aggregate(F.col(weights), F.lit(0.0), lambda sum_, w: sum_ + w)
+
+    density = F.size("found") / F.array_min(F.transform(F.flatten("found.places"), span_from))
+    score = F.when(F.size("found") > 0, total("found.weight") / total("asked.weight") * (1 + density) / 2)
+    return found.withColumn("rerank_score", F.coalesce(score, F.lit(0.0)))
 
 
 def model_scorer(predict: Callable[[pd.Series, pd.Series], pd.Series]):
@@ -72,19 +91,22 @@ def model_scorer(predict: Callable[[pd.Series, pd.Series], pd.Series]):
     return score
 
 
-def rerank(candidates: DataFrame, questions: DataFrame, chunks: DataFrame,
+def rerank(candidates: DataFrame, questions: DataFrame, chunks: DataFrame, index: LexicalIndex,
            model: Callable[[pd.Series, pd.Series], pd.Series] | None = None) -> DataFrame:
     """Reorder each question's candidates by a relevance model; ties keep fused order.
 
     Only the candidates are scored, never the corpus.  ``model`` is a batch
-    function of question texts and chunk texts; the default scores token overlap.
+    function of question texts and chunk texts; the default scores the question's
+    words by rarity and closeness.
     """
     pairs = (
         candidates.join(questions.select("query_id", "question"), "query_id", "left")
         .join(chunks.select(*CHUNK_REF, "text"), CHUNK_REF, "left")
     )
-    score = model_scorer(model)(F.col("question"), F.col("text")) if model else overlap_scores(pairs)
-    scored = pairs.withColumn("rerank_score", score)
+    if model:
+        scored = pairs.withColumn("rerank_score", model_scorer(model)(F.col("question"), F.col("text")))
+    else:
+        scored = with_proximity_scores(pairs, questions, index)
     w = Window.partitionBy("query_id").orderBy(F.desc("rerank_score"), "fused_rank")
     return scored.withColumn("rerank_rank", F.row_number().over(w)).select(
         "query_id", "rerank_rank", *CHUNK_REF, "rerank_score", "fused_rank", "text")

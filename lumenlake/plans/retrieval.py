@@ -262,7 +262,7 @@ def hybrid_search(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> D
 def rerank(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, model=None) -> DataFrame:
     """Hybrid candidates of each question reordered by the relevance model."""
     c = Corpus(spark, tables_dir)
-    return RK.rerank(c.hybrid(k), c.questions, c.chunks, model).drop("text")
+    return RK.rerank(c.hybrid(k), c.questions, c.chunks, c.index, model).drop("text")
 
 
 def cited_answer(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -278,7 +278,7 @@ def answer_questions(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, m
     c = Corpus(spark, tables_dir)
     index_documents_into(c, f"{c.run}/vector_store")
     candidates = c.hybrid(k)
-    reranked = RK.rerank(candidates, c.questions, c.chunks, model)
+    reranked = RK.rerank(candidates, c.questions, c.chunks, c.index, model)
     answers = RK.cited_answers(c.questions, reranked, "rerank_rank")
     cands = RK.candidate_lists(candidates, "fused_rank")
     out = (
