@@ -84,22 +84,32 @@ def conforming(df: DataFrame) -> DataFrame:
     }) if problems else df
 
 
-def measures(df: DataFrame) -> DataFrame:
-    """One row: rows, per-column missing counts, check failures, distinct ids.
+def counted_measures(df: DataFrame) -> list[Column]:
+    """Aggregates for rows, missing values per column and check failures; those of parts of a table add up.
 
+    They are to be computed over ``conforming(df)``.
     A declared column that is absent or mistyped fails the column checks once;
     its values are not checked further.
     """
-    cols, problems = df.columns, schema_problems(df)
+    problems, checked = schema_problems(df), conforming(df)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count_if(_missing(df, c)).alias(f"missing_{i}") for i, c in enumerate(cols)]
-    df = conforming(df)
-    aggs += [F.count_if(fails & F.lit(column not in problems)).alias(f"fail_{i}") for i, (column, _, fails, _) in enumerate(_check_failures(df))]
-    aggs += [
-        F.count_distinct("meter_id").alias("distinct_ids"),
-        F.max(F.col("meter_id").isNull().cast("int")).alias("has_null_id"),
-    ]
-    return df.agg(*aggs)
+    aggs += [F.count_if(_missing(df, c)).alias(f"missing_{i}") for i, c in enumerate(df.columns)]
+    return aggs + [F.count_if(fails & F.lit(column not in problems)).alias(f"fail_{i}") for i, (column, _, fails, _) in enumerate(_check_failures(checked))]
+
+
+def _id_measures() -> list[Column]:
+    return [F.count_distinct("meter_id").alias("distinct_ids"), F.max(F.col("meter_id").isNull().cast("int")).alias("has_null_id")]
+
+
+def measures(df: DataFrame) -> DataFrame:
+    """One row: rows, per-column missing counts, check failures, distinct ids."""
+    return conforming(df).agg(*counted_measures(df), *_id_measures())
+
+
+def merged_measures(parts: DataFrame) -> DataFrame:
+    """The row of :func:`measures` for a table, from its :func:`counted_measures` by ``meter_id`` and any other keys."""
+    counts = [c for c in parts.columns if c == "rows" or c.startswith(("missing_", "fail_"))]
+    return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], *_id_measures())
 
 
 def _worst(cols: list[str]) -> tuple[Column, Column]:
@@ -115,13 +125,13 @@ def _worst(cols: list[str]) -> tuple[Column, Column]:
     return worst, F.when(F.col("rows") > 0, first)
 
 
-def _summary(df: DataFrame, min_rows: int, max_null_ratio: float) -> DataFrame:
+def _summary(df: DataFrame, min_rows: int, max_null_ratio: float, measured: DataFrame | None = None) -> DataFrame:
     cols = df.columns
     checks = _check_failures(conforming(df))
     worst, worst_col = _worst(cols)
     failures = sum((F.col(f"fail_{i}") for i in range(len(checks))), F.lit(len(schema_problems(df))).cast("long"))
     dupes = F.col("rows") - F.col("distinct_ids") - F.coalesce(F.col("has_null_id"), F.lit(0))
-    return measures(df).select(
+    return (measures(df) if measured is None else measured).select(
         F.col("rows").alias("row_count"),
         F.lit(min_rows).cast("long").alias("min_rows"),
         worst.alias("max_null_ratio"),
@@ -132,9 +142,12 @@ def _summary(df: DataFrame, min_rows: int, max_null_ratio: float) -> DataFrame:
     )
 
 
-def quality_gate(df: DataFrame, min_rows: int = MIN_ROWS, max_null_ratio: float = MAX_NULL_RATIO) -> DataFrame:
-    """One row: passed, first failing check, and the measures behind it."""
-    s = _summary(df, min_rows, max_null_ratio)
+def quality_gate(df: DataFrame, min_rows: int = MIN_ROWS, max_null_ratio: float = MAX_NULL_RATIO, measured: DataFrame | None = None) -> DataFrame:
+    """One row: passed, first failing check, and the measures behind it.
+
+    With ``measured``, the merged measures of ``df``, its rows are not read.
+    """
+    s = _summary(df, min_rows, max_null_ratio, measured)
     row_ok = F.col("row_count") >= F.col("min_rows")
     null_ok = F.col("max_null_ratio") <= F.col("null_limit")
     cols_ok = F.col("failures") == 0
@@ -248,14 +261,14 @@ class GateOutcome:
 
 
 def evaluate_gate(df: DataFrame, min_rows: int = MIN_ROWS, max_null_ratio: float = MAX_NULL_RATIO,
-                  cases_path: str | None = None) -> GateOutcome:
+                  cases_path: str | None = None, measured: DataFrame | None = None) -> GateOutcome:
     """Run the gate; raise :class:`QualityGateError` on a blocking failure.
 
     The message names the first failing check.  All failure cases of a column
     check are stored as a table in a new folder, ``cases_path`` if given; the
     message names the folder, the number of cases and the most frequent ones.  Duplicate meter ids are logged as a warning.
     """
-    row = quality_gate(df, min_rows, max_null_ratio).first()
+    row = quality_gate(df, min_rows, max_null_ratio, measured).first()
     outcome = GateOutcome(**row.asDict())
     if outcome.duplicate_meter_ids:
         import logging

@@ -205,6 +205,23 @@ def gold_rollup(silver: DataFrame) -> DataFrame:
     )
 
 
+def gold_parts() -> list[Column]:
+    """Aggregates over part of Silver from which :func:`gold_of_parts` makes Gold."""
+    kwh = F.col("consumption_kwh")
+    return [F.count("meter_id").alias("readings"), F.count(kwh).alias("values"), F.sum(kwh).alias("total"), F.max(kwh).alias("highest"), F.min(kwh).alias("lowest")]
+
+
+def gold_of_parts(parts: DataFrame) -> DataFrame:
+    """:func:`gold_rollup` of a whole table, from its :func:`gold_parts` by ``building`` and any other keys."""
+    return parts.groupBy("building").agg(
+        F.sum("readings").alias("total_readings"),
+        F.try_divide(F.sum("total"), F.sum("values")).alias("average_consumption"),
+        F.sum("total").alias("total_consumption"),
+        F.max("highest").alias("max_consumption"),
+        F.min("lowest").alias("min_consumption"),
+    )
+
+
 def meter_latest_reading(silver: DataFrame) -> DataFrame:
     """Each meter's latest reading; ties to the largest value, then smallest building.
 

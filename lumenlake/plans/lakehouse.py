@@ -265,14 +265,18 @@ def silver_from_messages(accepted: DataFrame) -> DataFrame:
     return best.select(*R.READING_COLUMNS)
 
 
-def publish_gold(silver: DataFrame, gold: Table, cases_path: str) -> bool:
-    """Replace Gold if Silver passes the quality gate; otherwise log why and leave it as it was."""
+def publish_gold(silver: DataFrame, gold: Table, cases_path: str, summary: DataFrame | None = None) -> bool:
+    """Replace Gold if Silver passes the quality gate; otherwise log why and leave it as it was.
+
+    With ``summary``, Silver's measures by meter and building, its rows are read
+    only to name failures.
+    """
     try:
-        Q.evaluate_gate(silver, cases_path=cases_path)
+        Q.evaluate_gate(silver, cases_path=cases_path, measured=None if summary is None else Q.merged_measures(summary))
     except Q.QualityGateError as exc:
         log.error("Gold not published: %s", exc)
         return False
-    gold.overwrite(R.gold_rollup(silver))
+    gold.overwrite(R.gold_rollup(silver) if summary is None else R.gold_of_parts(summary))
     return True
 
 
