@@ -119,6 +119,36 @@ def test_bm25_topk_where_most_terms_are_common(spark, tmp_path):
         assert list(got[got.query_id == q.query_id].sort_values("rank").file_id) == want
 
 
+def test_bm25_scores_pairs_where_postings_lie(corpus):
+    """A row for each question and chunk with a common token, which no shuffle and no aggregate has to hold."""
+    scores = X.bm25_scores(corpus.questions, corpus.index)
+    assert "Aggregate" not in scores._jdf.queryExecution().executedPlan().toString()
+    got = {(r.query_id, r.source, r.page, r.chunk_no): r.score for r in scores.collect()}
+    chunks = corpus.chunks.toPandas()
+    words = [set(t.lower().split()) for t in chunks.text]
+    want = {}
+    for q in corpus.questions.toPandas().itertuples():
+        asked = set((q.question or "").lower().split())
+        for c, own, score in zip(chunks.itertuples(), words, _bm25_brute_force(chunks, q.question)):
+            if own & asked:
+                want[q.query_id, c.source, c.page, c.chunk_no] = score
+    assert got == pytest.approx(want) and want
+
+
+def test_bm25_topk_in_small_blocks(spark, corpus, monkeypatch):
+    want = corpus.lexical(3).toPandas()
+    monkeypatch.setattr(X, "QUESTIONS_AT_ONCE", 7)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20")
+    try:
+        got = corpus.lexical(3).toPandas()
+    finally:
+        spark.conf.set(size, before)
+    order, columns = ["query_id", "rank"], ["query_id", "rank", "source", "page", "chunk_no"]
+    assert got.sort_values(order)[columns].values.tolist() == want.sort_values(order)[columns].values.tolist()
+
+
 def _usable(e):
     return e is not None and len(e) == 384
 
