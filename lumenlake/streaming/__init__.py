@@ -24,6 +24,8 @@ from lumenlake.plans.lakehouse import PROGRESS_SCHEMA, apply_batches
 from lumenlake.session import new_run_dir, read_table, use_utc, utc_times
 from lumenlake.sources.store import BucketedTable, buckets_for, GOLD_SCHEMA, READING_SCHEMA, Table
 
+BATCH_BYTES = 4 * 1024**3
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -33,10 +35,15 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_stream(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table (a folder, or a single file) as a stream of its files."""
+    """A Parquet table (a folder, or a single file) as a stream of its files.
+
+    A micro-batch takes as many waiting files as hold ``BATCH_BYTES``.  Jobs that
+    revisit earlier rows do so once a micro-batch, so a table cut into many small
+    files must not have one for each.
+    """
     schema = spark.read.parquet(path).schema
     source = f"{path[:-1]}[{path[-1]}]" if _is_file(spark, path) else path
-    return utc_times(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source))
+    return utc_times(spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source))
 
 
 def table_path(tables_dir: str, name: str) -> str:

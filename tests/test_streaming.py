@@ -38,6 +38,14 @@ def test_ingest_restart_adds_no_rows(spark, sf001):
     assert first == read_table(spark, sf001, "meter_topic").count()
 
 
+def test_small_files_share_a_micro_batch(spark, sf001):
+    run, topic = tempfile.mkdtemp(prefix="lumenlake-files-"), read_table(spark, sf001, "meter_topic")
+    topic.repartition(6).write.parquet(f"{run}/topic")
+    streaming.ingest_topic(spark, f"{run}/topic", f"{run}/bronze", f"{run}/checkpoint")
+    stored = spark.read.parquet(f"{run}/bronze/_batches")
+    assert stored.select("epoch").distinct().count() == 1 and stored.count() == topic.count()
+
+
 def test_stream_ingest_equals_consumer(spark, sf001):
     got = streaming.stream_ingest(spark, sf001)
     want = MSG.consume_readings(read_table(spark, sf001, "meter_topic"))
