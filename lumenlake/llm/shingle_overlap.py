@@ -30,7 +30,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenlake.llm.common import stored, text_slices, texts_by_id
@@ -142,23 +142,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(spread(sides).mapInArrow(run, "a long, b long"), "links")
 
 
+def _ranges_apart(one: Column, other: Column) -> Column:
+    """The number of ranges in which two sets' :func:`parities` differ."""
+    differing = F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+
+
 def _sharing_rare_shingles(candidates: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different groups, one of them ``outside``, that may overlap enough.
 
-    ``candidates`` has node, root, outside and shingles.  If a set of n shingles
+    ``candidates`` has node, root, outside, shingles and parities.  If a set of n shingles
     overlaps enough with one of m, they share at least percent * (n + m) /
     (100 + percent).  All of these are as common as their rarest one or more so,
-    in both sets, so a shingle with fewer of those behind it links nothing.
+    in both sets, so a shingle with fewer of those behind it links nothing.  They
+    differ in (100 - percent) * (n + m) / (100 + percent) at most.  The join itself tests
+    that by the parities, as most sets of a large group of loose copies differ in more.
     """
     held = candidates.select("node", "root", "outside", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     holders = stored(held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("n").alias("least_m")).where("holders > 1"), "shingle_holders")
     # Counted from the most common shingle, the rank of each bounds what it can share with its like.
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))).cast("long")
     ranked = held.join(holders, "shingle").withColumn("most", (100 + percent) * rank)
-    rarest = stored(ranked.where(percent * (F.col("n") + F.col("least_m")) <= F.col("most")).select("node", "root", "outside", "n", "most", "shingle"), "rarest_shingles")
-    one = rarest.where("outside").select(*[F.col(c).alias(f"one_{c}") for c in ("node", "root", "n", "most")], "shingle")
+    rarest = ranked.where(percent * (F.col("n") + F.col("least_m")) <= F.col("most")).join(candidates.select("node", "parities"), "node")
+    rarest = stored(rarest.select("node", "root", "outside", "n", "most", "parities", "shingle"), "rarest_shingles")
+    one = rarest.where("outside").select(*[F.col(c).alias(f"one_{c}") for c in ("node", "root", "n", "most", "parities")], "shingle")
     pairs = one.join(rarest, "shingle").where(percent * (F.col("one_n") + F.col("n")) <= F.least("one_most", "most"))
     pairs = pairs.where((F.col("root") != F.col("one_root")) & (~F.col("outside") | (F.col("one_node") < F.col("node"))))
+    pairs = pairs.where((100 + percent) * _ranges_apart(F.col("one_parities"), F.col("parities")) <= (100 - percent) * (F.col("one_n") + F.col("n")))
     return pairs.select(F.least("one_node", "node").alias("a"), F.greatest("one_node", "node").alias("b")).distinct()
 
 
@@ -182,14 +192,11 @@ def linked_sets(nodes: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS, p
     shares = short.groupBy(*place, "root").count().groupBy(*place).agg(F.count("*").alias("groups"), F.max(F.struct("count", "root")).alias("most"))
     mixed = stored(shares.where("groups > 1").select(*place, F.col("most.root").alias("main")), "mixed_lists")
     candidates = short.join(mixed, place).groupBy("node", "root").agg(F.bool_or(F.col("root") != F.col("main")).alias("outside"))
-    pairs = _sharing_rare_shingles(stored(candidates.join(sets.select("node", "shingles"), "node"), "candidates"), percent)
-    marks = stored(sets.select("node", F.size("shingles").alias("n"), "parities").join(nodes.select("node", "signature"), "node"), "marks")
-    one, other = (marks.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n", "parities", "signature")]) for side in "ab")
+    pairs = _sharing_rare_shingles(stored(candidates.join(sets, "node"), "candidates"), percent)
+    marks = stored(nodes.join(met.select("node"), "node").select("node", "signature"), "marks")
+    one, other = (marks.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")) for side in "ab")
     matches = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    # Sets of n and m shingles that overlap enough differ in (100 - percent) * (n + m) / (100 + percent) at most.
-    apart = F.aggregate(F.zip_with("parities_a", "parities_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
-    similar = (matches >= least) & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-    pairs = stored(pairs.join(one, "a").join(other, "b").where(similar).select("a", "b"), "pairs")
+    pairs = stored(pairs.join(one, "a").join(other, "b").where(matches >= least).select("a", "b"), "pairs")
     return links.union(_confirmed(pairs, sets, percent))
 
 

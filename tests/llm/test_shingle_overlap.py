@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from lumenlake.llm.shingle_overlap import match_threshold, overlapping_documents
+import numpy as np
+
+from lumenlake.llm.shingle_overlap import _sharing_rare_shingles, match_threshold, overlapping_documents, parities
 
 
 def _shingles(text):
@@ -49,6 +51,23 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sum(not kept for _, _, kept in got.values()) > 100
 
 
+def test_loose_copies_are_not_paired(spark):
+    """Sets that share rare shingles but differ in too many ranges never leave the join."""
+    rng = random.Random(3)
+    pool = [rng.randrange(1 << 64) for _ in range(60)]
+    sets = [set(rng.sample(pool, 48)) for _ in range(60)]
+    sets += [{*list(s)[1:], rng.randrange(1 << 64)} for s in sets[:10]]
+    arrays = [np.array(sorted(s), np.uint64) for s in sets]
+    rows = [(i, i, True, a.view(np.int64).tolist(), parities(a).tolist()) for i, a in enumerate(arrays)]
+    candidates = spark.createDataFrame(rows, "node long, root long, outside boolean, shingles array<long>, parities array<long>")
+    found = {(p.a, p.b) for p in _sharing_rare_shingles(candidates, 80).collect()}
+    pairs = [(a, b) for b in range(len(sets)) for a in range(b)]
+    linked = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(linked) >= 10 and linked <= found
+    apart = {(a, b): sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(rows[a][4], rows[b][4])) for a, b in found}
+    assert all(180 * n <= 20 * 96 for n in apart.values())
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     docs = spark.createDataFrame([(4, "a b c d"), (4, "a b c d"), (None, "a b c d"), (None, "no id here"), (None, None)], "doc_id long, text string")
     got = sorted(map(str, overlapping_documents(docs).collect()))
