@@ -87,6 +87,14 @@ def test_many_batches_rewrite_the_table_once(spark, work):
     assert _rows(silver.read()) == merged_by_hand(SILVER, updates) and len(silver.versions()) == 2
 
 
+def test_a_stream_of_many_batches_rewrites_the_table_once(spark, work):
+    folder, silver = work
+    updates = [(b, f"M{b % 9}", "B", float(b), T0) for b in range(1, 41)]
+    spark.createDataFrame(updates, UPDATE_SCHEMA).write.parquet(f"{folder}/updates")
+    streaming.upsert_updates(spark, f"{folder}/updates", silver, f"{folder}/work")
+    assert _rows(silver.read()) == merged_by_hand(SILVER, updates) and len(silver.versions()) == 2
+
+
 def test_restart_goes_on_after_the_last_committed_batch(spark, work, monkeypatch):
     folder, silver = work
     progress, mark = Table(spark, f"{folder}/progress", PROGRESS_SCHEMA), ChangeLog._mark
