@@ -10,6 +10,8 @@ accepted or rejected outputs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,7 +64,9 @@ def reading_errors(f: ReadingFields) -> Column:
         (~f.ts_present, "timestamp:missing"),
         (f.ts_present & f.ts.isNull(), "timestamp:invalid"),
     ]
-    return F.array_compact(F.array(*[F.when(cond, F.lit(label)) for cond, label in checks]))
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(label)) for cond, label in checks]))
+    # Most readings are valid; lists are only put together for the others.
+    return F.when(reduce(or_, [cond for cond, _ in checks]), found).otherwise(F.array().cast("array<string>"))
 
 
 def silver_keep(meter_id: Column, building: Column, kwh: Column) -> Column:

@@ -99,24 +99,29 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     # Parse inside a generator: filters on the decoded fields cannot be
     # pushed below it, so each message is parsed once, not once per field.
     trimmed = F.btrim(F.col("data"), F.lit(JSON_SPACE))
+    # Nothing can follow an object whose text has its only "}" at the end, so few texts are parsed twice.
+    ends_once = F.locate("}", trimmed) == F.length(trimmed)
     parsed = with_computed(texts, {
         "j": F.from_json(F.col("data"), PAYLOAD_SCHEMA, JSON_OPTIONS),
-        "is_object_text": trimmed.startswith("{") & trimmed.endswith("}") & F.col("is_text") & one_value(F.col("data")),
+        "is_object_text": trimmed.startswith("{") & trimmed.endswith("}") & F.col("is_text") & (ends_once | one_value(F.col("data"))),
     })
+    kwh_v = F.col("j.consumption_kwh")
+    ts_v = F.col("j.timestamp")
+    # Texts are taken out of the variants once, not by each pattern that tests them.
     parsed = with_computed(parsed, {
         "decodable": F.coalesce(
             F.col("j").isNotNull() & F.col("j._corrupt_record").isNull() & F.col("is_object_text"),
             F.lit(False)),
+        "kwh_text": _string_or_null(kwh_v),
+        "ts_text": _string_or_null(ts_v),
     })
     decodable = F.col("decodable")
-    kwh_v = F.col("j.consumption_kwh")
-    ts_v = F.col("j.timestamp")
     kwh = (
-        F.when(_vtype(kwh_v).rlike(NUMERIC_VARIANT), F.try_variant_get(kwh_v, "$", "double"))
-        .when(_vtype(kwh_v) == "STRING", number_from_text(F.try_variant_get(kwh_v, "$", "string")))
+        F.when(F.col("kwh_text").isNotNull(), number_from_text(F.col("kwh_text")))
+        .when(_vtype(kwh_v).rlike(NUMERIC_VARIANT), F.try_variant_get(kwh_v, "$", "double"))
     )
     ts = (
-        F.when(_vtype(ts_v) == "STRING", timestamp_from_text(F.try_variant_get(ts_v, "$", "string")))
+        F.when(F.col("ts_text").isNotNull(), timestamp_from_text(F.col("ts_text")))
         .when(_vtype(ts_v).rlike(NUMERIC_VARIANT),
               epoch_seconds_to_timestamp(F.try_variant_get(ts_v, "$", "decimal(38,9)")))
     )
@@ -128,7 +133,7 @@ def decode_messages(topic: DataFrame) -> DataFrame:
         "ts_present": decodable & _present(ts_v),
         "ts": F.when(decodable, ts),
     })
-    return fields.drop("j", "is_object_text", "is_text")
+    return fields.drop("j", "is_object_text", "is_text", "kwh_text", "ts_text")
 
 
 def message_fields() -> ReadingFields:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
 
 from lumenlake.operators import messages as MSG
 from lumenlake.session import read_table
+from lumenlake.sources.topic import TOPIC_SCHEMA, decode_messages
 import plain_rules as ref
 
 
@@ -55,3 +57,16 @@ def test_retry_duplicates_match_pandas(spark, sf001):
             want.add((r.partition, r.offset, f.partition, f.offset))
     got = {tuple(x) for x in MSG.producer_retry_duplicates(read_table(spark, sf001, "meter_topic")).collect()}
     assert got == want
+
+
+def test_text_of_a_field_is_taken_out_of_its_message_once(spark):
+    plan = decode_messages(spark.createDataFrame([], TOPIC_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    for field in ("consumption_kwh", "timestamp"):
+        assert len(re.findall(rf"variant_get\([^,]*{field}[^,]*, \$, StringType", plan)) == 1
+
+
+def test_only_one_object_and_nothing_behind_it_is_decodable(spark):
+    # Made up for the test: braces within texts, within objects and behind the first object.
+    values = {'{"a":1}': True, ' {"a":"}"}\n': True, '{"a":{"b":1}}': True, '{"a":1}{"a":2}': False, '{"a":1}}': False, '{"a":"}': False, '{"a":1} x}': False}
+    topic = spark.createDataFrame([(0, n, None, bytearray(v.encode()), None) for n, v in enumerate(values)], TOPIC_SCHEMA)
+    assert {row.data: row.decodable for row in decode_messages(topic).collect()} == values
