@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -135,6 +136,13 @@ def test_bm25_scores_pairs_where_postings_lie(corpus):
     assert got == pytest.approx(want) and want
 
 
+def test_questions_reach_workers_without_the_package(spark, corpus, monkeypatch):
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda context, value: sent.append(pickle.dumps(value)) or broadcast(context, value))
+    corpus.lexical(3)
+    assert sent and not any(b"lumenlake" in value for value in sent)
+
+
 def test_bm25_topk_in_small_blocks(spark, corpus, monkeypatch):
     want = corpus.lexical(3).toPandas()
     monkeypatch.setattr(X, "QUESTIONS_AT_ONCE", 7)
