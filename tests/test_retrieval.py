@@ -157,6 +157,16 @@ def test_bm25_topk_in_small_blocks(spark, corpus, monkeypatch):
     assert got.sort_values(order)[columns].values.tolist() == want.sort_values(order)[columns].values.tolist()
 
 
+def test_scores_of_rare_and_frequent_terms():
+    rng = np.random.default_rng(3)
+    held = rng.random((40, 6)) * (rng.random((40, 6)) < [1, 0.6, 0.3, 0.08, 0.03, 0])
+    texts, terms = np.nonzero(held)
+    weights, rows = X.TermWeights.by(terms, texts, held[texts, terms], 6), {}
+    for asked in ([0, 3, 5], [1, 2, 3, 4], [0, 1], []):
+        gains = rng.random(len(asked))
+        assert weights.scores(np.array(asked, int), gains, rows, 40) == pytest.approx(held[:, asked] @ gains)
+
+
 def _usable(e):
     return e is not None and len(e) == 384
 
@@ -176,6 +186,17 @@ def test_dense_topk_matches_numpy(corpus):
         assert np.allclose(mine.distance, d[order])
 
 
+@pytest.mark.parametrize("length", [1, 1e3, 1e19])
+def test_exact_search_screens_in_single_precision_without_loss(length):
+    rng = np.random.default_rng(7)
+    centre = rng.normal(size=V.DIM)
+    questions, vectors = (((centre + 1e-3 * rng.normal(size=(n, V.DIM))) * length).astype(np.float32) for n in (30, 400))
+    found = np.concatenate(list(V._near(questions, np.arange(400), vectors, 5, V.ROUNDING)))
+    for n, question in enumerate(questions.astype(np.float64)):
+        distances = np.round(((vectors - question) ** 2).sum(1), 6)
+        assert found["vec_id"][found["question"] == n].tolist() == np.lexsort((np.arange(400), distances))[:5].tolist()
+
+
 def test_ann_recall(corpus):
     exact = corpus.dense(5).toPandas()
     approx = V.approx_topk(corpus.questions, corpus.vectors, 5).toPandas()
